@@ -22,7 +22,9 @@ LAGS = (1, 2, 4, 8)
 ROLL_MEANS = (4, 8)
 STD_WINDOW = 8
 RECENT_WEEKS = 8
-SEVEN_DAYS = F.expr("INTERVAL 7 DAYS")
+def seven_days():
+    """A seven-day interval, the step between week labels."""
+    return F.expr("INTERVAL 7 DAYS")
 
 PANEL_COLUMNS = [
     "sku_id", "date", "quantity", "category", "subcategory", "unit_price", "cost_price",
@@ -97,7 +99,7 @@ def demand_panel(weekly: DataFrame, skus: DataFrame, sku_master: DataFrame, boun
     model SKUs when training). ``quantity`` is the week's units, else 0.
     """
     first_week, last_week = bound_columns(bounds)
-    spine = skus.select("sku_id", F.explode(F.sequence(first_week, last_week, SEVEN_DAYS)).alias("date"))
+    spine = skus.select("sku_id", F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"))
     sales = weekly.select("sku_id", F.col("week_ending").alias("date"), F.col("units").cast("double").alias("quantity"))
     dense = spine.join(sales, ["sku_id", "date"], "left").withColumn(
         "quantity", F.coalesce(F.col("quantity"), F.lit(0.0))
@@ -154,7 +156,7 @@ def history_state(weekly: DataFrame, skus: DataFrame, bounds: DataFrame, weeks:
         "sku_id", "sold", start.alias("start"), last_week.alias("last_week")
     )
     history = F.transform(
-        F.sequence(F.col("start"), F.col("last_week"), SEVEN_DAYS),
+        F.sequence(F.col("start"), F.col("last_week"), seven_days()),
         lambda d: F.coalesce(F.try_element_at(F.col("sold"), d), F.lit(0.0)),
     )
     return state.select("sku_id", "last_week", history.alias("history"))

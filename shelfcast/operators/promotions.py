@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import week_ending
-from shelfcast.operators.demand import SEVEN_DAYS, bound_columns
+from shelfcast.operators.demand import bound_columns, seven_days
 
 TARGET_ALL, TARGET_SKU, TARGET_CATEGORY, TARGET_BRAND = "All", "SKU", "Category", "Brand"
 
@@ -27,7 +27,7 @@ def promotion_weeks(promotions: DataFrame) -> DataFrame:
     """One row per promotion and Monday-to-Sunday week it overlaps, with the covered-day mask."""
     weeks = promotions.where(F.col("start_date") <= F.col("end_date")).select(
         "promo_id", "target_type", "target_value", "discount_pct", "start_date", "end_date",
-        F.explode(F.sequence(week_ending("start_date"), week_ending("end_date"), SEVEN_DAYS)).alias("date"),
+        F.explode(F.sequence(week_ending("start_date"), week_ending("end_date"), seven_days())).alias("date"),
     )
     monday = F.date_sub("date", 6)
     lo = F.datediff(F.greatest("start_date", monday), monday)
@@ -62,7 +62,7 @@ def promotion_weekly_features(
     skus = sku_master.where(F.col("sku_id").isNotNull()).select("sku_id", "category", "brand").dropDuplicates(["sku_id"])
     panel = skus.select(
         "sku_id", "category", "brand",
-        F.explode(F.sequence(first_week, last_week, SEVEN_DAYS)).alias("date"),
+        F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"),
     )
     weeks = promotion_weeks(promotions)
     joined = (

@@ -225,9 +225,9 @@ def basket_stats(clean: DataFrame) -> DataFrame:
         baskets.groupBy(F.col("first.store_id").alias("store_id"), month_label("first.date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("receipts"),
-            F.avg("lines").cast("double").alias("avg_lines"),
-            F.avg("units").cast("double").alias("avg_units"),
-            F.avg("value").cast("double").alias("avg_value"),
+            (F.sum("lines").cast("double") / F.count(F.lit(1))).alias("avg_lines"),
+            (F.sum("units").cast("double") / F.count(F.lit(1))).alias("avg_units"),
+            (F.sum("value").cast("double") / F.count(F.lit(1))).alias("avg_value"),
             F.max("value").cast("decimal(18,2)").alias("max_value"),
         )
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType
 
 from shelfcast.operators import demand, sales
 from shelfcast.operators.demand import bound_columns
@@ -63,14 +63,15 @@ def top_sku_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return actual.unionByName(future).orderBy(order, "week")
 
 
-METRICS_SCHEMA = StructType.fromDDL(
-    "baseline_wape double, model_wape double, baseline_mae double, model_mae double, "
-    "model_rmse double, improvement_pct double"
+METRICS_SCHEMA = StructType(
+    [StructField(c, DoubleType()) for c in (
+        "baseline_wape", "model_wape", "baseline_mae", "model_mae", "model_rmse", "improvement_pct")]
 )
-SUMMARY_SCHEMA = StructType.fromDDL(
-    "transactions bigint, skus bigint, stores bigint, customers bigint, revenue decimal(18,2), units bigint, "
-    "stockout_risk_skus bigint, markdown_skus bigint, watch_skus bigint, healthy_skus bigint, "
-    "sales_at_risk double, capital_locked double"
+SUMMARY_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in ("transactions", "skus", "stores", "customers")]
+    + [StructField("revenue", DecimalType(18, 2)), StructField("units", LongType())]
+    + [StructField(c, LongType()) for c in ("stockout_risk_skus", "markdown_skus", "watch_skus", "healthy_skus")]
+    + [StructField(c, DoubleType()) for c in ("sales_at_risk", "capital_locked")]
 )
 
 

@@ -10,32 +10,47 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_S, _D, _L, _F, _T = StringType(), DateType(), LongType(), DoubleType(), TimestampNTZType()
+
+
+def _schema(*fields: tuple) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
 
 SCHEMAS: dict[str, StructType] = {
-    "receipt_lines": StructType.fromDDL(
-        "receipt_id BIGINT, date STRING, store_id STRING, sku_id STRING, "
-        "customer_id STRING, quantity STRING, unit_price DOUBLE, total_value STRING, "
-        "channel STRING, discount_pct DOUBLE, promo_id STRING, loaded_at TIMESTAMP_NTZ"
+    "receipt_lines": _schema(
+        ("receipt_id", _L), ("date", _S), ("store_id", _S), ("sku_id", _S), ("customer_id", _S),
+        ("quantity", _S), ("unit_price", _F), ("total_value", _S), ("channel", _S),
+        ("discount_pct", _F), ("promo_id", _S), ("loaded_at", _T),
     ),
-    "sku_master": StructType.fromDDL(
-        "sku_id STRING, sku_name STRING, category STRING, subcategory STRING, "
-        "brand STRING, unit_price DOUBLE, cost_price DOUBLE, launch_date DATE"
+    "sku_master": _schema(
+        ("sku_id", _S), ("sku_name", _S), ("category", _S), ("subcategory", _S), ("brand", _S),
+        ("unit_price", _F), ("cost_price", _F), ("launch_date", _D),
     ),
-    "inventory_snapshot": StructType.fromDDL(
-        "store_id STRING, sku_id STRING, stock_on_hand BIGINT, reorder_point BIGINT, "
-        "safety_stock BIGINT, snapshot_date DATE"
+    "inventory_snapshot": _schema(
+        ("store_id", _S), ("sku_id", _S), ("stock_on_hand", _L), ("reorder_point", _L),
+        ("safety_stock", _L), ("snapshot_date", _D),
     ),
-    "customer_master": StructType.fromDDL(
-        "cust_id STRING, customer_name STRING, city STRING, segment STRING, "
-        "loyalty_tier STRING, join_date DATE"
+    "customer_master": _schema(
+        ("cust_id", _S), ("customer_name", _S), ("city", _S), ("segment", _S),
+        ("loyalty_tier", _S), ("join_date", _D),
     ),
-    "store_master": StructType.fromDDL(
-        "store_id STRING, store_name STRING, city STRING, store_type STRING, opening_date DATE"
+    "store_master": _schema(
+        ("store_id", _S), ("store_name", _S), ("city", _S), ("store_type", _S), ("opening_date", _D),
     ),
-    "promotions": StructType.fromDDL(
-        "promo_id STRING, promo_name STRING, start_date DATE, end_date DATE, "
-        "discount_pct DOUBLE, promo_type STRING, target_type STRING, target_value STRING"
+    "promotions": _schema(
+        ("promo_id", _S), ("promo_name", _S), ("start_date", _D), ("end_date", _D),
+        ("discount_pct", _F), ("promo_type", _S), ("target_type", _S), ("target_value", _S),
     ),
 }
 
