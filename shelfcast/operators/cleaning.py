@@ -59,8 +59,10 @@ def with_parsed_fields(filled: DataFrame) -> DataFrame:
     )
 
 
-def _clean_projection(parsed: DataFrame) -> DataFrame:
+def clean_projection(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept rows of a parsed frame in the clean layout (plus any ``keep`` columns)."""
     return parsed.where(F.col("parsed_date").isNotNull() & F.col("parsed_total").isNotNull()).select(
+        *keep,
         F.col("parsed_date").alias("date"),
         "receipt_id",
         "store_id",
@@ -76,7 +78,8 @@ def _clean_projection(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _rejected_projection(parsed: DataFrame) -> DataFrame:
+def rejected_projection(parsed: DataFrame) -> DataFrame:
+    """Dropped rows of a parsed frame as raw text, with the reason."""
     reason = F.when(F.col("parsed_date").isNull(), F.lit("bad_date")).otherwise(F.lit("bad_total"))
     return parsed.where(F.col("parsed_date").isNull() | F.col("parsed_total").isNull()).select(
         *CLEAN_COLUMNS, reason.alias("reason")
@@ -90,7 +93,7 @@ def clean_sales_lines(raw: DataFrame) -> DataFrame:
     units or NULL), unit_price, total_value (DECIMAL(18,2)), channel,
     discount_pct, promo_id, loaded_at. Keys keep their stored text.
     """
-    return _clean_projection(with_parsed_fields(dedupe_and_fill(raw)))
+    return clean_projection(with_parsed_fields(dedupe_and_fill(raw)))
 
 
 def rejected_sales_lines(raw: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def rejected_sales_lines(raw: DataFrame) -> DataFrame:
 
     ``bad_date`` wins over ``bad_total`` when a row has both faults.
     """
-    return _rejected_projection(with_parsed_fields(dedupe_and_fill(raw)))
+    return rejected_projection(with_parsed_fields(dedupe_and_fill(raw)))
 
 
 def split_sales_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -110,7 +113,7 @@ def split_sales_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     the scan.
     """
     parsed = with_parsed_fields(dedupe_and_fill(raw)).persist()
-    return _clean_projection(parsed), _rejected_projection(parsed), parsed
+    return clean_projection(parsed), rejected_projection(parsed), parsed
 
 
 def invalid_sale_dates(raw: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ from shelfcast.sources import read_table
 class RetailInputs:
     """The six extracts of one data folder and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, clean: DataFrame | None = None):
+        """``clean`` replaces cleaning of the extract, e.g. with a stored clean table."""
         self.spark = spark
         self.data_dir = data_dir
+        self._clean = clean
 
     # Extracts -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -55,6 +57,8 @@ class RetailInputs:
     # Clean sales ----------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
+        if self._clean is not None:
+            return self._clean
         return cleaning.clean_sales_lines(self.raw)
 
     @cached_property
