@@ -42,7 +42,19 @@ class ForestParams:
     max_bins: int = 64
     training_partitions: int = 8
     # Split statistics gathered per pass; every concurrent task holds a copy.
-    max_memory_mb: int = 64
+    # None sizes it from the heap in local mode (256 MB on a cluster).
+    max_memory_mb: int | None = None
+
+
+def _split_stats_memory(spark, params: ForestParams) -> int:
+    """Memory for split statistics per pass, so that all concurrent tasks fit in the heap."""
+    if params.max_memory_mb is not None:
+        return params.max_memory_mb
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return 256
+    heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+    return int(max(32, min(256, heap_mb // (4 * sc.defaultParallelism))))
 
 
 def holdout_cutoff(last_week, weeks: int = HOLDOUT_WEEKS):
@@ -90,7 +102,7 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams()) -> Pipel
         subsamplingRate=1.0,
         bootstrap=True,
         cacheNodeIds=True,
-        maxMemoryInMB=params.max_memory_mb,
+        maxMemoryInMB=_split_stats_memory(train.sparkSession, params),
     )
     return Pipeline(stages=[assembler, forest]).fit(rows)
 

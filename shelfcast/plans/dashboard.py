@@ -39,7 +39,7 @@ def demand_timeline(spark: SparkSession, data_dir: str, sku_id: str | None = Non
     i = RetailInputs(spark, data_dir)
     key = F.lit(sku_id) if sku_id is not None else _best_seller(i)
     history = sales.sku_weekly_history(i.clean, key).select(F.lit("history").alias("series"), "week", "units")
-    fc = modeling.hybrid_six_week_forecast(spark, data_dir)
+    fc = modeling.published_forecast(spark, data_dir)
     future = fc.where(F.col("sku_id") == key).select(
         F.lit("forecast").alias("series"), F.col("forecast_week").alias("week"), F.col("forecast_units").alias("units")
     )
@@ -55,7 +55,7 @@ def top_sku_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = i.model_panel.where(
         (F.col("sku_id") == key) & (F.col("date") > F.date_sub(last_week, 7 * TIMELINE_WEEKS))
     ).select("sku_id", F.lit("actual").alias("series"), F.col("date").alias("week"), F.col("quantity").alias("units"))
-    fc = modeling.hybrid_six_week_forecast(spark, data_dir)
+    fc = modeling.published_forecast(spark, data_dir)
     future = fc.where(F.col("sku_id") == key).select(
         "sku_id", F.lit("forecast").alias("series"), F.col("forecast_week").alias("week"), F.col("forecast_units").alias("units")
     )

@@ -18,9 +18,10 @@ from shelfcast.operators import forecast, model, risk, sales
 from shelfcast.operators.demand import bound_columns
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import output_path, publish_record, publish_table
-from shelfcast.sources import save_model
+from shelfcast.sources import read_result, save_model
 
 _FITTED: dict[tuple, PipelineModel] = {}
+_PUBLISHED: set[tuple] = set()
 
 
 def _cutoff(i: RetailInputs, origin: int = 1):
@@ -88,26 +89,33 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = fitted_forest(spark, data_dir)
     top = i.model_skus.select("sku_id")
     top_history = i.history.join(top, "sku_id", "left_semi")
-    forest_rows = forecast.recursive_forecast(
-        top_history, i.sku_master, model.predictor(forest), checkpoint=True
-    )
+    forest_rows = forecast.recursive_forecast(top_history, i.sku_master, model.predictor(forest))
     rest = i.ma_forecast.join(top, "sku_id", "left_anti")
     return forest_rows.unionByName(rest)
 
 
 def hybrid_six_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published six-week forecast per master SKU, written."""
-    return publish_table(spark, data_dir, "forecast", hybrid_forecast(spark, data_dir))
+    stored = publish_table(spark, data_dir, "forecast", hybrid_forecast(spark, data_dir))
+    _PUBLISHED.add(_session_key(spark, data_dir))
+    return stored
+
+
+def _session_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir))
 
 
-def _published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast published earlier in this session, else a freshly published one."""
+    if _session_key(spark, data_dir) in _PUBLISHED:
+        return read_result(spark, output_path(spark, data_dir, "forecast"))
     return hybrid_six_week_forecast(spark, data_dir)
 
 
 def inventory_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published risk table, judged against the hybrid forecast, written in action order."""
     i = RetailInputs(spark, data_dir)
-    totals = forecast.horizon_totals(_published_forecast(spark, data_dir))
+    totals = forecast.horizon_totals(published_forecast(spark, data_dir))
     scored = risk.score_risk(i.position, i.recent, totals, i.sku_master)
     return publish_table(
         spark, data_dir, "risk_scores", scored,
