@@ -85,15 +85,18 @@ def recursive_forecast(
     sku_master: DataFrame,
     predict,
     horizon: int = HORIZON,
-    checkpoint: bool = False,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Recursive multi-step forecast with any batch predictor.
 
     ``predict(features_df) -> df`` must add a double ``prediction`` column to a
     frame of model features (``lag_1`` .. ``cost_price``). Each step computes the
     features from the history, predicts, floors at 0 and appends the value.
-    With ``checkpoint`` the state is checkpointed after every step so lineage
-    stays short and a lost executor recomputes one step, not six.
+
+    The state (one row per SKU) is checkpointed after every step. Each step
+    reads the history many times, so without the cut the optimiser would
+    inline six steps into one exponentially large expression; the checkpoint
+    also means a lost executor recomputes one step, not six.
     """
     prices = sku_attributes(sku_master, ["unit_price", "cost_price"])
     state = history.join(prices, "sku_id", "left").select(
@@ -104,6 +107,8 @@ def recursive_forecast(
         F.coalesce(F.col("cost_price"), F.lit(0.0)).alias("cost_price"),
         F.array().cast("array<double>").alias("path"),
     )
+    if checkpoint:
+        state = state.checkpoint()
     for h in range(1, horizon + 1):
         week = F.date_add("last_week", 7 * h)
         feats = state.withColumns(step_features(F.col("history"), week))
