@@ -162,10 +162,15 @@ def history_state(weekly: DataFrame, skus: DataFrame, bounds: DataFrame, weeks:
     return state.select("sku_id", "last_week", history.alias("history"))
 
 
+def recent_demand_expr(history: Column) -> Column:
+    """Mean of a history array, zero weeks included."""
+    total = F.aggregate(history, F.lit(0.0), lambda acc, x: acc + x)
+    return total / F.size(history)
+
+
 def recent_demand(history: DataFrame) -> DataFrame:
     """Mean weekly demand over the trailing weeks of the history, zero weeks included."""
-    total = F.aggregate("history", F.lit(0.0), lambda acc, x: acc + x)
-    return history.select("sku_id", (total / F.size("history")).alias("avg_weekly_demand"))
+    return history.select("sku_id", recent_demand_expr(F.col("history")).alias("avg_weekly_demand"))
 
 
 def _tail_value(hist: Column, k: int) -> Column:

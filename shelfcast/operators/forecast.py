@@ -73,6 +73,11 @@ def horizon_totals(forecast: DataFrame) -> DataFrame:
     return forecast.groupBy("sku_id").agg(F.sum("forecast_units").alias("forecast_6w_units"))
 
 
+def moving_average_total_expr(history: Column, horizon: int = HORIZON) -> Column:
+    """Sum of the recursive moving-average path after a history array."""
+    return F.aggregate(moving_average_path(history, horizon), F.lit(0.0), lambda s, x: s + x)
+
+
 def moving_average_totals(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Six-week totals straight from the history, without exploding rows."""
     path = moving_average_path(F.col("history"), horizon)

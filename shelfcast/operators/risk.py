@@ -63,17 +63,16 @@ def action_expr(stockout, overstock):
     )
 
 
-def score_risk(position: DataFrame, demand: DataFrame, totals: DataFrame, sku_master: DataFrame) -> DataFrame:
+def score_risk(position: DataFrame, outlook: DataFrame, sku_master: DataFrame) -> DataFrame:
     """Risk table: one row per SKU of ``position``.
 
-    ``demand`` has sku_id, avg_weekly_demand; ``totals`` has sku_id,
+    ``outlook`` has one row per SKU with avg_weekly_demand and
     forecast_6w_units. Missing numbers read 0, a missing category 'Unknown'.
     """
     attrs = sku_master.select("sku_id", "sku_name", "category", "unit_price", "cost_price")
     base = (
         position.select("sku_id", "stock_on_hand", "reorder_point", "safety_stock")
-        .join(demand, "sku_id", "left")
-        .join(totals, "sku_id", "left")
+        .join(outlook.select("sku_id", "avg_weekly_demand", "forecast_6w_units"), "sku_id", "left")
         .join(attrs, "sku_id", "left")
         .select(
             "sku_id",
@@ -178,15 +177,10 @@ def category_options(risk: DataFrame) -> DataFrame:
     return first.unionByName(ranked)
 
 
-def unscored_skus(skus: DataFrame, inventory: DataFrame, demand: DataFrame, totals: DataFrame) -> DataFrame:
+def unscored_skus(outlook: DataFrame, inventory: DataFrame) -> DataFrame:
     """Panel SKUs without any inventory row, with their demand and forecast total."""
     stocked = inventory.select("sku_id").where(F.col("sku_id").isNotNull())
-    return (
-        skus.join(stocked, "sku_id", "left_anti")
-        .join(demand, "sku_id", "left")
-        .join(totals, "sku_id", "left")
-        .select("sku_id", "avg_weekly_demand", "forecast_6w_units")
-    )
+    return outlook.join(stocked, "sku_id", "left_anti").select("sku_id", "avg_weekly_demand", "forecast_6w_units")
 
 
 def unsold_skus(sku_master: DataFrame, clean: DataFrame, position: DataFrame) -> DataFrame:

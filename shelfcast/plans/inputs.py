@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand, forecast, risk
 from shelfcast.sources import read_table
@@ -63,7 +64,13 @@ class RetailInputs:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return demand.weekly_units(self.clean)
+        """Weekly sums, materialised once (checkpointed to the shared folder).
+
+        They feed the week bounds (scalar subqueries), the histories and the
+        panel; without the checkpoint each of those would repeat the dedupe
+        of the whole extract. They are far smaller than the extract.
+        """
+        return demand.weekly_units(self.clean).checkpoint()
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -86,6 +93,15 @@ class RetailInputs:
     def recent(self) -> DataFrame:
         return demand.recent_demand(self.history)
 
+    @cached_property
+    def demand_outlook(self) -> DataFrame:
+        """Recent mean demand and the moving-average six-week total, from one pass over the histories."""
+        return self.history.select(
+            "sku_id",
+            demand.recent_demand_expr(F.col("history")).alias("avg_weekly_demand"),
+            forecast.moving_average_total_expr(F.col("history")).alias("forecast_6w_units"),
+        )
+
     @cached_property
     def model_skus(self) -> DataFrame:
         return demand.model_skus(self.volume, self.sku_master)
@@ -113,4 +129,4 @@ class RetailInputs:
 
     @cached_property
     def risk_baseline(self) -> DataFrame:
-        return risk.score_risk(self.position, self.recent, self.ma_totals, self.sku_master)
+        return risk.score_risk(self.position, self.demand_outlook, self.sku_master)

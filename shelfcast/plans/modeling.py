@@ -116,7 +116,7 @@ def inventory_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published risk table, judged against the hybrid forecast, written in action order."""
     i = RetailInputs(spark, data_dir)
     totals = forecast.horizon_totals(published_forecast(spark, data_dir))
-    scored = risk.score_risk(i.position, i.recent, totals, i.sku_master)
+    scored = risk.score_risk(i.position, i.recent.join(totals, "sku_id", "left"), i.sku_master)
     return publish_table(
         spark, data_dir, "risk_scores", scored,
         sort=[F.desc("stockout_risk"), F.desc("overstock_risk"), F.asc("sku_id")],

@@ -86,7 +86,7 @@ def nightly_build(spark: SparkSession, data_dir: str, run_id: str | None = None)
 
     def risk_stage() -> None:
         totals = forecast.horizon_totals(read_result(spark, out["forecast"]))
-        scored = risk.score_risk(i.position, i.recent, totals, i.sku_master)
+        scored = risk.score_risk(i.position, i.recent.join(totals, "sku_id", "left"), i.sku_master)
         write_table(risk.prioritised(scored), out["risk_scores"])
 
     stage(["risk_scores"], risk_stage)

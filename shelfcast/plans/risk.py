@@ -58,7 +58,7 @@ def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master SKUs forecast but without inventory rows."""
     i = RetailInputs(spark, data_dir)
-    return risk.unscored_skus(i.skus, i.inventory, i.recent, i.ma_totals)
+    return risk.unscored_skus(i.demand_outlook, i.inventory)
 
 
 def unsold_skus(spark: SparkSession, data_dir: str) -> DataFrame:

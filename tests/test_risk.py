@@ -25,10 +25,10 @@ CASES = [
 def scored(spark):
     position = spark.createDataFrame([(c[0], c[1], 0, 0) for c in CASES],
                                       "sku_id string, stock_on_hand bigint, reorder_point bigint, safety_stock bigint")
-    demand = spark.createDataFrame([(c[0], c[2]) for c in CASES], "sku_id string, avg_weekly_demand double")
-    totals = spark.createDataFrame([(c[0], c[3]) for c in CASES], "sku_id string, forecast_6w_units double")
+    outlook = spark.createDataFrame([(c[0], c[2], c[3]) for c in CASES],
+                                     "sku_id string, avg_weekly_demand double, forecast_6w_units double")
     master = sku_frame(spark, [(c[0], "Cat", 10.0, 6.0) for c in CASES])
-    return {r.sku_id: r for r in risk.score_risk(position, demand, totals, master).collect()}
+    return {r.sku_id: r for r in risk.score_risk(position, outlook, master).collect()}
 
 
 @pytest.mark.parametrize("case", CASES, ids=[c[0] for c in CASES])
@@ -45,9 +45,8 @@ def test_risk_case(scored, case):
 
 def test_inventory_sku_missing_from_master(spark):
     position = spark.createDataFrame([("GHOST", 5, 1, 1)], "sku_id string, stock_on_hand bigint, reorder_point bigint, safety_stock bigint")
-    empty_d = spark.createDataFrame([], "sku_id string, avg_weekly_demand double")
-    empty_t = spark.createDataFrame([], "sku_id string, forecast_6w_units double")
-    r = risk.score_risk(position, empty_d, empty_t, sku_frame(spark, [("A", "Cat", 1.0, 1.0)])).first()
+    empty = spark.createDataFrame([], "sku_id string, avg_weekly_demand double, forecast_6w_units double")
+    r = risk.score_risk(position, empty, sku_frame(spark, [("A", "Cat", 1.0, 1.0)])).first()
     assert (r.category, r.unit_price, r.action, r.sku_name) == ("Unknown", 0.0, "Healthy", None)
 
 
