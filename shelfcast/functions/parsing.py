@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around a value before parsing.
-_EDGE_SPACE = r"^[ \t\r\n\f]+|[ \t\r\n\f]+$"
+# White space removed around a value before parsing: space, tab, CR, LF, form feed.
+EDGE_SPACE_CHARS = " \t\r\n\f"
 # A calendar date written yyyy-MM-dd with a four-digit year.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A plain decimal number: optional sign, digits, optional fraction, no grouping.
@@ -24,15 +24,14 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Trimmed text as a DATE when it is a real yyyy-MM-dd calendar date, else NULL."""
     text = strip_space(c)
-    return F.when(
-        text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    # The pattern fixes the layout; the cast rejects impossible days (2023-02-30).
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def is_strict_iso_date_text(c: Column | str) -> Column:
@@ -40,8 +39,7 @@ def is_strict_iso_date_text(c: Column | str) -> Column:
     text = _col(c)
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(
-            text.rlike(ISO_DATE_PATTERN)
-            & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
+            text.rlike(ISO_DATE_PATTERN) & text.try_cast("date").isNotNull(),
             F.lit(False),
         )
     )

@@ -60,6 +60,13 @@ def sku_volume(clean: DataFrame) -> DataFrame:
     )
 
 
+def volume_from_weekly(weekly: DataFrame) -> DataFrame:
+    """All-time units and lines per SKU, summed from the weekly sums (same result as ``sku_volume``)."""
+    return weekly.groupBy("sku_id").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("lines").cast("bigint").alias("lines")
+    )
+
+
 def week_bounds(weekly: DataFrame) -> DataFrame:
     """One row: first and last sales week and the number of Sundays between them."""
     return weekly.agg(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.demand import sku_attributes, step_features
+from shelfcast.session import materialize
 
 HORIZON = 6
 MA_WINDOW = 4
@@ -98,10 +99,11 @@ def recursive_forecast(
     frame of model features (``lag_1`` .. ``cost_price``). Each step computes the
     features from the history, predicts, floors at 0 and appends the value.
 
-    The state (one row per SKU) is checkpointed after every step. Each step
-    reads the history many times, so without the cut the optimiser would
-    inline six steps into one exponentially large expression; the checkpoint
-    also means a lost executor recomputes one step, not six.
+    The state (one row per SKU) is written to the shared checkpoint folder
+    after every step and read back. Each step reads the history many times, so
+    without the cut the optimiser would inline six steps into one
+    exponentially large expression; the cut also means a lost executor
+    recomputes one step, not six.
     """
     prices = sku_attributes(sku_master, ["unit_price", "cost_price"])
     state = history.join(prices, "sku_id", "left").select(
@@ -113,7 +115,7 @@ def recursive_forecast(
         F.array().cast("array<double>").alias("path"),
     )
     if checkpoint:
-        state = state.checkpoint()
+        state = materialize(state, "forecast_state")
     for h in range(1, horizon + 1):
         week = F.date_add("last_week", 7 * h)
         feats = state.withColumns(step_features(F.col("history"), week))
@@ -128,5 +130,5 @@ def recursive_forecast(
             F.concat("path", F.array(value)).alias("path"),
         )
         if checkpoint:
-            state = state.checkpoint()
+            state = materialize(state, f"forecast_step{h}")
     return with_forecast_attributes(explode_path(state, "path"), sku_master).select(*FORECAST_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand, forecast, risk
+from shelfcast.session import materialize
 from shelfcast.sources import read_table
 
 
@@ -64,13 +65,13 @@ class RetailInputs:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        """Weekly sums, materialised once (checkpointed to the shared folder).
+        """Weekly sums, materialised once as a table in the shared checkpoint folder.
 
         They feed the week bounds (scalar subqueries), the histories and the
-        panel; without the checkpoint each of those would repeat the dedupe
-        of the whole extract. They are far smaller than the extract.
+        panel; without the cut each of those would repeat the dedupe of the
+        whole extract. They are far smaller than the extract.
         """
-        return demand.weekly_units(self.clean).checkpoint()
+        return materialize(demand.weekly_units(self.clean), "weekly_units")
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -78,7 +79,7 @@ class RetailInputs:
 
     @cached_property
     def volume(self) -> DataFrame:
-        return demand.sku_volume(self.clean)
+        return demand.volume_from_weekly(self.weekly)
 
     # Panel and histories --------------------------------------------------
     @cached_property

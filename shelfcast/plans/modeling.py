@@ -88,7 +88,9 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = RetailInputs(spark, data_dir)
     forest = fitted_forest(spark, data_dir)
     top = i.model_skus.select("sku_id")
-    top_history = i.history.join(top, "sku_id", "left_semi")
+    # The model SKUs are a fixed top-k (100 rows), so one partition holds the
+    # recursion and the forest is shipped to one task per step.
+    top_history = i.history.join(top, "sku_id", "left_semi").coalesce(1)
     forest_rows = forecast.recursive_forecast(top_history, i.sku_master, model.predictor(forest))
     rest = i.ma_forecast.join(top, "sku_id", "left_anti")
     return forest_rows.unionByName(rest)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,3 +85,17 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return os.path.join(base, f"{name}-{key}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan in a
+    single job (a reliable checkpoint computes it once to count and again to
+    write) and the copy is columnar, so later scans prune columns. Each call
+    writes a fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "shelfcast-work", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
