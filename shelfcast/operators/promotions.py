@@ -10,6 +10,12 @@ exposure is aggregated per (target, week) for each target kind, and the
 panel picks up those small aggregates through four equi-joins. Days covered
 are carried as a 7-bit mask per week so overlapping promotions are counted
 once per day.
+
+The promotion calendar is a planning table (a hundred promotions, not a
+fact table), so its weekly exposures hold at most promotions x weeks rows
+and are broadcast after a size check: the panel and the sales lines are
+never shuffled to meet them, and a category or brand shared by millions of
+SKUs cannot skew a join.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import broadcast_if_small
+
 from shelfcast.functions import week_ending
 from shelfcast.operators.demand import bound_columns, seven_days
 
@@ -66,10 +74,10 @@ def promotion_weekly_features(
     )
     weeks = promotion_weeks(promotions)
     joined = (
-        panel.join(_exposure(weeks, TARGET_ALL, None), "date", "left")
-        .join(_exposure(weeks, TARGET_SKU, "sku_id"), ["sku_id", "date"], "left")
-        .join(_exposure(weeks, TARGET_CATEGORY, "category"), ["category", "date"], "left")
-        .join(_exposure(weeks, TARGET_BRAND, "brand"), ["brand", "date"], "left")
+        panel.join(broadcast_if_small(_exposure(weeks, TARGET_ALL, None)), "date", "left")
+        .join(broadcast_if_small(_exposure(weeks, TARGET_SKU, "sku_id")), ["sku_id", "date"], "left")
+        .join(broadcast_if_small(_exposure(weeks, TARGET_CATEGORY, "category")), ["category", "date"], "left")
+        .join(broadcast_if_small(_exposure(weeks, TARGET_BRAND, "brand")), ["brand", "date"], "left")
     )
     kinds = [TARGET_ALL, TARGET_SKU, TARGET_CATEGORY, TARGET_BRAND]
     count = sum((F.coalesce(F.col(f"n_{k}"), F.lit(0)) for k in kinds), F.lit(0))
@@ -100,7 +108,7 @@ def promo_tag_mismatches(clean: DataFrame, sku_master: DataFrame, promotions: Da
     """Lines whose promotion tag is outside the promotion's dates or target, per promotion and issue."""
     promos = promotions.select("promo_id", "start_date", "end_date", "target_type", "target_value")
     skus = sku_master.select("sku_id", "category", "brand", F.lit(True).alias("in_master"))
-    lines = clean.select("promo_id", "date", "sku_id", "total_value").join(promos, "promo_id", "inner")
+    lines = clean.select("promo_id", "date", "sku_id", "total_value").join(broadcast_if_small(promos), "promo_id", "inner")
     lines = lines.join(skus, "sku_id", "left")
     fits = applies_to_sku(
         F.col("target_type"), F.col("target_value"), F.col("sku_id"), F.col("category"), F.col("brand"),
@@ -132,7 +140,7 @@ def promotion_performance(clean: DataFrame, promotions: DataFrame) -> DataFrame:
         F.count("discount_pct").alias("disc_n"),
     )
     terms = promotions.select("promo_id", "promo_name", "promo_type", "discount_pct", "target_type", "start_date", "end_date")
-    joined = daily.join(terms, "promo_id", "left")
+    joined = daily.join(broadcast_if_small(terms), "promo_id", "left")
     in_window = (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))
     return joined.groupBy("promo_id", "promo_name", "promo_type", "discount_pct", "target_type").agg(
         F.sum("lines").cast("bigint").alias("lines"),

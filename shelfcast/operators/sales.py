@@ -6,11 +6,12 @@ anonymous customer) collapses to one row per task before it is exchanged.
 Distinct counts use Spark's two-level distinct aggregation, which shuffles on
 (group, value) pairs rather than sending a whole group to one task.
 
-Dimension joins are left joins with unmatched lines kept. The store master is
-a fixed, 30-row table and is broadcast; the SKU and customer masters grow with
-the business, so their join strategy is left to adaptive execution, which
-broadcasts them only when their measured size is under the broadcast
-threshold and otherwise splits skewed partitions of a sort-merge join.
+Dimension joins are left joins with unmatched lines kept. The store master
+(a few dozen stores) is broadcast after a size check; the SKU and customer
+masters grow with the business, so their join strategy is left to adaptive
+execution, which broadcasts them only when their measured size is under the
+broadcast threshold and otherwise splits skewed partitions of a sort-merge
+join.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import broadcast_if_small
+
 from shelfcast.functions import iso_week, month_end, month_label, week_ending, weekday_name
 from shelfcast.operators.cleaning import CLEAN_COLUMNS
 
@@ -55,7 +58,7 @@ def enrich_sales_lines(clean: DataFrame, sku_master: DataFrame, store_master: Da
     )
     merged = (
         clean.join(skus, "sku_id", "left")
-        .join(F.broadcast(stores), "store_id", "left")
+        .join(broadcast_if_small(stores), "store_id", "left")
         .join(customers, "customer_id", "left")
     )
     return merged.withColumns(
@@ -179,7 +182,7 @@ def store_performance(clean: DataFrame, store_master: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
     )
     stores = store_master.select("store_id", "store_name", "city", "store_type")
-    return agg.join(F.broadcast(stores), "store_id", "left").select(
+    return agg.join(broadcast_if_small(stores), "store_id", "left").select(
         "store_id", "store_name", "city", "store_type", "revenue", "units", "lines", "receipts",
         "customers", "first_date", "last_date",
     )

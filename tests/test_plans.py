@@ -33,3 +33,16 @@ def test_sku_filter_reaches_the_scan(spark, tiny_dir):
 
     text = plan_text(dashboard.sku_weekly_history(spark, tiny_dir, "SKU000000001"))
     assert "PushedFilters: [IsNotNull(sku_id), EqualTo(sku_id,SKU000000001)]" in text
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from shelfcast.operators.joins import broadcast_if_small
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan_text(facts.join(broadcast_if_small(small, max_rows=10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_text(facts.join(broadcast_if_small(small, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
