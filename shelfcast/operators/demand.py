@@ -84,8 +84,8 @@ def bound_columns(bounds: DataFrame) -> tuple[Column, Column]:
 
 
 def master_skus(sku_master: DataFrame) -> DataFrame:
-    """Distinct master SKU ids."""
-    return sku_master.select("sku_id").where(F.col("sku_id").isNotNull()).dropDuplicates()
+    """Master SKU ids (the master holds each SKU once)."""
+    return sku_master.select("sku_id").where(F.col("sku_id").isNotNull())
 
 
 def sku_attributes(sku_master: DataFrame, columns: list[str]) -> DataFrame:
@@ -104,22 +104,32 @@ def demand_panel(weekly: DataFrame, skus: DataFrame, sku_master: DataFrame, boun
 
     ``skus`` chooses which master SKUs to densify (all of them, or only the
     model SKUs when training). ``quantity`` is the week's units, else 0.
+
+    Each SKU's weekly sums are gathered into a map (one entry per week with
+    sales, so bounded by the calendar, not by the sales volume) and joined to
+    the (SKU, week) spine on ``sku_id``, and each week's quantity is read from
+    the map, so no join matches (SKU, week) pairs. The spine is exploded
+    before any shuffle, so the one exchange by SKU (for the join, or for the
+    feature windows when the small sides are broadcast) is sized by the real
+    panel rather than by the SKU list.
     """
     first_week, last_week = bound_columns(bounds)
-    spine = skus.select("sku_id", F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"))
-    sales = weekly.select("sku_id", F.col("week_ending").alias("date"), F.col("units").cast("double").alias("quantity"))
-    dense = spine.join(sales, ["sku_id", "date"], "left").withColumn(
-        "quantity", F.coalesce(F.col("quantity"), F.lit(0.0))
+    sold = weekly.groupBy("sku_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("week_ending", F.col("units").cast("double")))).alias("sold")
     )
     attrs = sku_attributes(sku_master, ["category", "subcategory", "unit_price", "cost_price"])
-    dense = dense.join(attrs, "sku_id", "left").withColumns(
-        {
-            "unit_price": F.coalesce(F.col("unit_price"), F.lit(0.0)),
-            "cost_price": F.coalesce(F.col("cost_price"), F.lit(0.0)),
-            "month": F.month("date"),
-            "weekofyear": iso_week("date"),
-            "year": F.year("date"),
-        }
+    spine = skus.select("sku_id", F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"))
+    dense = spine.join(attrs, "sku_id", "left").join(sold, "sku_id", "left").select(
+        "sku_id",
+        "date",
+        F.coalesce(F.try_element_at(F.col("sold"), F.col("date")), F.lit(0.0)).alias("quantity"),
+        "category",
+        "subcategory",
+        F.coalesce(F.col("unit_price"), F.lit(0.0)).alias("unit_price"),
+        F.coalesce(F.col("cost_price"), F.lit(0.0)).alias("cost_price"),
+        F.month("date").alias("month"),
+        iso_week("date").alias("weekofyear"),
+        F.year("date").alias("year"),
     )
     return with_lag_features(dense).select(*PANEL_COLUMNS)
 
