@@ -8,6 +8,7 @@ timelines); each fit is also saved under the job outputs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -140,9 +141,16 @@ def rolling_origin_backtest_model(spark: SparkSession, data_dir: str) -> DataFra
     i = RetailInputs(spark, data_dir)
     _, last_week = bound_columns(i.bounds)
     windows = model.with_backtest_origins(i.model_panel, last_week)
+    # The fits are independent: submit them together so their many small
+    # per-level jobs share the cluster instead of queueing one fit at a time.
+    with ThreadPoolExecutor(max_workers=len(model.BACKTEST_ORIGINS)) as pool:
+        forests = dict(zip(
+            model.BACKTEST_ORIGINS,
+            pool.map(lambda o: fitted_forest(spark, data_dir, o), model.BACKTEST_ORIGINS),
+        ))
     parts = []
     for origin in model.BACKTEST_ORIGINS:
-        forest = fitted_forest(spark, data_dir, origin)
+        forest = forests[origin]
         rows = windows.where(F.col("origin") == origin)
         scored = model.score(forest, rows.drop("origin", "cutoff"))
         parts.append(
