@@ -6,7 +6,8 @@ anonymous customer) collapses to one row per task before it is exchanged.
 Distinct counts use Spark's two-level distinct aggregation, which shuffles on
 (group, value) pairs rather than sending a whole group to one task.
 
-Dimension joins are left joins with unmatched lines kept. The store master
+Dimension joins are left joins with unmatched lines kept; anonymous lines
+(NULL customer) are spread across tasks instead of meeting in one. The store master
 (a few dozen stores) is broadcast after a size check; the SKU and customer
 masters grow with the business, so their join strategy is left to adaptive
 execution, which broadcasts them only when their measured size is under the
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, left_join_spreading_nulls
 
 from shelfcast.functions import iso_week, month_end, month_label, week_ending, weekday_name
 from shelfcast.operators.cleaning import CLEAN_COLUMNS
@@ -53,13 +54,11 @@ def enrich_sales_lines(clean: DataFrame, sku_master: DataFrame, store_master: Da
     )
     stores = store_master.select("store_id", "store_name", "city", "store_type", "opening_date")
     customers = customer_master.select(
-        F.col("cust_id").alias("customer_id"), "customer_name", F.col("city").alias("city_cust"),
-        "segment", "loyalty_tier", "join_date",
+        "cust_id", "customer_name", F.col("city").alias("city_cust"), "segment", "loyalty_tier", "join_date",
     )
-    merged = (
-        clean.join(skus, "sku_id", "left")
-        .join(broadcast_if_small(stores), "store_id", "left")
-        .join(customers, "customer_id", "left")
+    merged = left_join_spreading_nulls(
+        clean.join(skus, "sku_id", "left").join(broadcast_if_small(stores), "store_id", "left"),
+        customers, "customer_id", "cust_id",
     )
     return merged.withColumns(
         {

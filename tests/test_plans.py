@@ -46,3 +46,12 @@ def test_broadcast_only_below_the_size_limit(spark):
         assert "BroadcastHashJoin" not in plan_text(facts.join(broadcast_if_small(small, max_rows=9), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_left_join_spreading_nulls_matches_a_plain_left_join(spark):
+    from shelfcast.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, "b"), (5, "zz")], "id int, k string")
+    right = spark.createDataFrame([("a", 10), ("b", 20), (None, 99)], "key string, v int")
+    got = sorted(tuple(r) for r in left_join_spreading_nulls(left, right, "k", "key").collect())
+    assert got == [(1, "a", 10), (2, None, None), (3, None, None), (4, "b", 20), (5, "zz", None)]
