@@ -121,13 +121,22 @@ def by_category(risk: DataFrame, category: str = "All") -> DataFrame:
     return risk.where(F.col("category") == F.lit(category))
 
 
+def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The listed columns that ``df`` has, in the listed order.
+
+    A risk table written by an older run may lack a newer column; the view
+    shows what there is instead of failing.
+    """
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])
+
+
 def action_queue(risk: DataFrame, category: str = "All", n: int = 100) -> DataFrame:
     """The first ``n`` SKUs in action order, ranked 1..n (a top-k, not a full sort)."""
     order = [F.desc("stockout_risk"), F.desc("overstock_risk"), F.asc("sku_id")]
     top = by_category(risk, category).orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *QUEUE_COLUMNS
-    )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return select_available(ranked, ["rank", *QUEUE_COLUMNS])
 
 
 def risk_kpis(risk: DataFrame) -> DataFrame:
