@@ -141,9 +141,12 @@ def rolling_origin_backtest_model(spark: SparkSession, data_dir: str) -> DataFra
     i = RetailInputs(spark, data_dir)
     _, last_week = bound_columns(i.bounds)
     windows = model.with_backtest_origins(i.model_panel, last_week)
-    # The fits are independent: submit them together so their many small
-    # per-level jobs share the cluster instead of queueing one fit at a time.
-    with ThreadPoolExecutor(max_workers=len(model.BACKTEST_ORIGINS)) as pool:
+    # The fits are independent: when the driver heap allows, submit them
+    # together so their many small per-level jobs share the cluster instead of
+    # queueing one fit at a time (each fit gathers split statistics on the driver).
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+    workers = max(1, min(len(model.BACKTEST_ORIGINS), heap_mb // 2048))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         forests = dict(zip(
             model.BACKTEST_ORIGINS,
             pool.map(lambda o: fitted_forest(spark, data_dir, o), model.BACKTEST_ORIGINS),

@@ -37,11 +37,15 @@ def _mark(spark: SparkSession, data_dir: str, run_id: str, name: str) -> None:
 def nightly_build(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Clean, enrich, build the panel, evaluate, forecast, score risk and write every output.
 
-    ``run_id`` names the run (default: today's UTC date); rerunning the same
-    run skips its finished stages. Returns one row per output: its name,
-    stored path and row count.
+    ``run_id`` names the run; calling again with the same ``run_id`` (for
+    instance after a stop) skips the stages that run already finished. The
+    default is new for every Spark application (today's UTC date and the
+    application id), so a fresh application always builds afresh. Returns one
+    row per output: its name, stored path and row count.
     """
-    run_id = run_id or datetime.datetime.now(datetime.timezone.utc).date().isoformat()
+    if run_id is None:
+        today = datetime.datetime.now(datetime.timezone.utc).date().isoformat()
+        run_id = f"{today}-{spark.sparkContext.applicationId}"
     i = RetailInputs(spark, data_dir)
     out = {name: output_path(spark, data_dir, name) for name in (
         "clean_sales_lines", "rejected_sales_lines", "merged_sales", "weekly_demand",

@@ -89,3 +89,20 @@ def test_metric_examples(spark):
     assert row.model_rmse == pytest.approx(0.8165, abs=1e-4)
     zero = spark.createDataFrame([(0.0, 1.0), (0.0, 2.0)], "quantity double, prediction double")
     assert model.scored_metrics(zero).first().model_wape == pytest.approx(300.0)
+
+
+def test_nightly_build_resumes_a_named_run(spark, tiny_dir, tmp_path):
+    from shelfcast.plans import nightly
+
+    spark.conf.set("spark.shelfcast.outputDir", str(tmp_path))
+    try:
+        first = {r.output: r.rows for r in nightly.nightly_build(spark, tiny_dir, run_id="test-run").collect()}
+        assert set(first) == {"clean_sales_lines", "rejected_sales_lines", "merged_sales", "weekly_demand",
+                              "metrics", "forecast", "risk_scores", "summary"}
+        assert first["metrics"] == 1 and first["summary"] == 1 and first["forecast"] % 6 == 0
+        marker = os.path.join(str(tmp_path), os.listdir(str(tmp_path))[0], "_runs", "test-run")
+        assert sorted(os.listdir(marker)) == sorted(first)
+        again = {r.output: r.rows for r in nightly.nightly_build(spark, tiny_dir, run_id="test-run").collect()}
+        assert again == first
+    finally:
+        spark.conf.unset("spark.shelfcast.outputDir")
