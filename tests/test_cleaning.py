@@ -47,3 +47,25 @@ def test_ingest_summary_laws(spark, odd_dir):
     assert row.raw_rows == row.repeated_rows + row.rejected_rows + row.clean_rows
     assert row.rejected_rows == row.bad_date_rows + row.bad_total_rows
     assert row.repeated_rows > 0 and row.rejected_rows > 0
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_approximate_counts_within_two_percent(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from shelfcast.operators import sales
+    from shelfcast.plans.inputs import RetailInputs
+
+    clean = RetailInputs(spark, request.getfixturevalue(folder)).clean
+    exact, approx = sales.sales_kpis(clean).first(), sales.sales_kpis_approximate(clean).first()
+    for col in ("skus", "stores", "customers"):
+        assert abs(approx[col] - exact[col]) <= 0.02 * exact[col]
+    assert (approx.transactions, approx.revenue, approx.units) == (exact.transactions, exact.revenue, exact.units)
+    weekly = sales.weekly_active_approx(clean).alias("a").join(
+        clean.groupBy(sales.week_ending("date").alias("week_ending")).agg(
+            F.count_distinct("customer_id").alias("c"), F.count_distinct("sku_id").alias("s")
+        ).alias("e"),
+        "week_ending",
+    )
+    off = weekly.where((F.abs(F.col("customers") - F.col("c")) > 0.02 * F.col("c")) | (F.abs(F.col("skus") - F.col("s")) > 0.02 * F.col("s")))
+    assert off.count() <= 0.05 * weekly.count()
