@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -85,9 +86,9 @@ class PerfectHash:
 class BytePairEncoder:
     """Encodes like the tiktoken library's ``encode_ordinary`` with the same ranks and split pattern."""
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, hashed: PerfectHash | None = None):
+    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         self._tokens, self._split = tokens, regex.compile(pattern)
-        self._hash = hashed or PerfectHash(tokens)
+        self._hash = PerfectHash(tokens)
         self._at = np.empty(len(tokens), np.int64)
         self._at[self._hash.slots] = np.arange(len(tokens))
         self._at = self._at.tolist()
@@ -155,6 +156,12 @@ class BytePairEncoder:
         return self._table.encode(texts) if self._table else self._texts(texts)
 
 
+@lru_cache(maxsize=1)
+def byte_pair_encoder(tokens: tuple[bytes, ...], pattern: str) -> BytePairEncoder:
+    """One encoder for all tasks that a Python worker runs in turn, so that its word table stays warm."""
+    return BytePairEncoder(list(tokens), pattern)
+
+
 def encode_texts(
     docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -162,11 +169,10 @@ def encode_texts(
 
     A null or empty text has no ids. Repeated rows are encoded each.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((tokens, PerfectHash(tokens)))  # one vocabulary file
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(tokens))  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, hashed = shipped.value
-        encoder = BytePairEncoder(known, pattern, hashed)
+        encoder = byte_pair_encoder(shipped.value, pattern)
         for batch in text_slices(batches, text_col):
             ids, counts = encoder.encode(texts_of(batch, text_col))
             buffer, ends = memoryview(ids.astype("<u4", copy=False).tobytes()), (4 * np.cumsum(counts)).tolist()

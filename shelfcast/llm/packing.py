@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import text_slices, texts_of
-from shelfcast.llm.tokens import TextEncoder
+from shelfcast.llm.tokens import text_encoder
 from shelfcast.session import materialize
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,7 +41,7 @@ def token_pieces(
     shipped = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shipped.value)
+        encoder = text_encoder(shipped.value)
         for batch in text_slices(batches, text_col):
             ids, counts = encoder.encode(texts_of(batch, text_col))
             ends = np.cumsum(counts)

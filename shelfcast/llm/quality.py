@@ -48,7 +48,7 @@ def metadata_features(row: dict) -> np.ndarray:
 
 
 def _hashed(found: set[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)) % np.uint64(FEATURES)
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)) % np.uint64(FEATURES)).astype(np.int32)
 
 
 @dataclass
@@ -61,7 +61,7 @@ class View:
 
     def odds(self, rows: list[np.ndarray]) -> np.ndarray:
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        totals = np.append(0, np.cumsum(self.weights[np.concatenate([np.zeros(0, np.uint64), *rows]).astype(np.int64)], dtype=np.float64))
+        totals = np.append(0, np.cumsum(self.weights[np.concatenate([np.zeros(0, np.int32), *rows])], dtype=np.float64))
         ends = np.cumsum(sizes)
         return self.slope * (totals[ends] - totals[ends - sizes]) + self.shift
 
@@ -85,7 +85,7 @@ def _fit(rows: list[np.ndarray], good: np.ndarray) -> View:
     Features of good documents weigh nothing: any long text has most common
     words, and together they would outvote the few words that make it toxic.
     """
-    counts = [np.bincount(np.concatenate([np.zeros(0, np.uint64), *[r for r, g in zip(rows, good) if g == side]]).astype(np.int64), minlength=FEATURES) for side in (True, False)]
+    counts = [np.bincount(np.concatenate([np.zeros(0, np.int32), *[r for r, g in zip(rows, good) if g == side]]), minlength=FEATURES) for side in (True, False)]
     totals = max(1, good.sum()), max(1, (~good).sum())
     share = (counts[0] + counts[1]) / sum(totals)
     ratio = np.zeros(FEATURES)
@@ -120,7 +120,7 @@ class QualityModel:
 
 def train(
     docs: DataFrame, labels: DataFrame, good: Column, metadata_cols: tuple[str, ...] = ("lang", "source", "n_chars"),
-    labelled_rows: int = 12_000, unlabelled_rows: int = 6_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    labelled_rows: int = 10_000, unlabelled_rows: int = 4_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
 ) -> QualityModel:
     """Co-train on a sample of at most ``labelled_rows`` and ``unlabelled_rows`` documents, spread over all by a hash.
 
@@ -131,8 +131,8 @@ def train(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
-            texts = [text_features(t or "").astype(np.int32) for t in batch.column(text_col).to_pylist()]
-            pages = [metadata_features(r).astype(np.int32) for r in batch.select(list(metadata_cols)).to_pylist()]
+            texts = [text_features(t or "") for t in batch.column(text_col).to_pylist()]
+            pages = [metadata_features(r) for r in batch.select(list(metadata_cols)).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("good"), batch.column("fold"), *[pa.array(x, pa.list_(pa.int32())) for x in (texts, pages)]], names=["good", "fold", "text", "page"])
 
@@ -146,7 +146,7 @@ def train(
     table = pa.concat_tables(tables)
 
     def lists(column: str) -> list[np.ndarray]:
-        return [row.values.to_numpy().astype(np.uint64) for row in table.column(column)]
+        return [row.values.to_numpy() for row in table.column(column)]
 
     views = [lists("text"), lists("page")]
     known = np.arange(len(table)) < len(tables[0])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import text_slices, texts_of
-from shelfcast.llm.tokens import TextEncoder
+from shelfcast.llm.tokens import text_encoder
 
 MAGIC = b"PFR1"
 BLOCK = 256
@@ -118,7 +118,7 @@ def write_token_files(
     shipped = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = TextEncoder(shipped.value), TaskContext.get().partitionId(), 0
+        encoder, shard, start = text_encoder(shipped.value), TaskContext.get().partitionId(), 0
         for number, batch in enumerate(text_slices(batches, text_col)):
             ids, counts = encoder.encode(texts_of(batch, text_col))
             ids = np.insert(ids, np.cumsum(counts), end_id)

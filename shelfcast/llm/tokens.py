@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -55,6 +56,12 @@ class TextEncoder:
         return self._table.encode(texts) if self._table else self._texts(texts)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs in turn, so that its word table stays warm."""
+    return TextEncoder(definition)
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

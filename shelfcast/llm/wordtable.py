@@ -48,19 +48,33 @@ def _chunks(pieces: list) -> list:
 
 
 class WordTable:
-    """Remembers the ids of words between batches of one task, up to ``max_chars`` of keys."""
+    """Remembers the ids of words between batches, up to ``max_chars`` of keys; words seen once go first."""
 
-    def __init__(self, encode_words: Encoder, encode_texts: Encoder, max_chars: int = 5_000_000):
+    def __init__(self, encode_words: Encoder, encode_texts: Encoder, max_chars: int = 6_000_000):
         self._encode_words, self._encode_texts, self._max_chars = encode_words, encode_texts, max_chars
-        self._reset()
+        self._clear()
 
-    def _reset(self) -> None:
+    def _clear(self) -> None:
         self._index: dict = {}
         self._flat = np.zeros(0, np.uint32)
         self._first = np.zeros(0, np.int64)
         self._count = np.zeros(0, np.int64)
+        self._used = np.zeros(0, np.int64)
         self._chars = 0
 
+    def _forget(self) -> None:
+        kept = {k: i for k, i in self._index.items() if i >= 0 and self._used[i] > 1}
+        chars = sum(len(k) if isinstance(k, str) else len(k[0]) for k in kept)
+        if chars > self._max_chars // 2:
+            self._clear()
+            return
+        at = np.fromiter(kept.values(), np.int64, len(kept))
+        first, count = self._first[at], self._count[at]
+        ends = np.cumsum(count)
+        self._flat = self._flat[np.repeat(first - ends + count, count) + np.arange(int(count.sum()))]
+        self._first, self._count, self._used = ends - count, count, np.zeros(len(kept), np.int64)
+        self._index, self._chars = dict(zip(kept, range(len(kept)))), chars
+
     def _add(self, keys: list, strings: list[str], encode: Encoder) -> None:
         if not keys:
             return
@@ -69,22 +83,25 @@ class WordTable:
         first = np.cumsum(count) - count + len(self._flat)
         self._first, self._count = np.concatenate([self._first, first]), np.concatenate([self._count, count])
         self._flat = np.concatenate([self._flat, flat.astype(np.uint32, copy=False)])
+        self._used = np.concatenate([self._used, np.zeros(len(keys), np.int64)])
         self._chars += sum(map(len, strings))
 
     def _learn(self, keys: set) -> None:
-        new = [k for k in keys if k not in self._index]
-        words = [k for k in new if isinstance(k, str) and _is_word(k)]
+        words, exact = [], []
+        for key in keys.difference(self._index):
+            if isinstance(key, tuple):
+                exact.append(key)
+            elif _is_word(key):
+                words.append(key)
+            else:
+                self._index[key] = -1  # needs a look at its neighbours
         self._add(words, words, self._encode_words)
-        exact = [k for k in new if isinstance(k, tuple)]
         self._add(exact, [k[0] for k in exact], self._encode_texts)
-        for k in new:
-            if isinstance(k, str) and not _is_word(k):
-                self._index[k] = -1  # needs a look at its neighbours
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
         if self._chars > self._max_chars:
-            self._reset()
+            self._forget()
         split = [t.split(" ") for t in texts]
         for pieces in split:
             pieces[0] = (pieces[0],)
@@ -98,6 +115,7 @@ class WordTable:
                 self._learn(set(split[i]))
             sizes = np.fromiter(map(len, split), np.int64, len(split))
             keys = np.fromiter(map(self._index.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
+        self._used += np.bincount(keys, minlength=len(self._used))
         count = self._count[keys]
         ends = np.cumsum(count)
         total = int(ends[-1]) if len(ends) else 0
