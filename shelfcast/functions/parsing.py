@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 # White space removed around a value before parsing: space, tab, CR, LF, form feed.
 EDGE_SPACE_CHARS = " \t\r\n\f"
 # A calendar date written yyyy-MM-dd with a four-digit year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number: optional sign, digits, optional fraction, no grouping.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A plain decimal number whose fraction, if any, is zero.
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,10 +57,15 @@ def parse_plain_decimal(c: Column | str) -> Column:
 
 def parse_whole_number(c: Column | str) -> Column:
     """Plain decimal text as BIGINT when it has no fractional part ('2.0' is 2), else NULL."""
-    value = parse_plain_decimal(c)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    text = strip_space(c)
+    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_money(c: Column | str) -> Column:
-    """Plain decimal text rounded half away from zero to cents, as DECIMAL(18,2)."""
-    return F.round(parse_plain_decimal(c), 2).try_cast("decimal(18,2)")
+    """Plain decimal text rounded half away from zero to cents, as DECIMAL(18,2).
+
+    Three decimals decide the rounding; more would first be rounded themselves.
+    """
+    text = strip_space(c)
+    point = F.instr(text, ".")
+    return F.round(parse_plain_decimal(F.when(point > 0, F.substring(text, F.lit(1), point + 3)).otherwise(text)), 2).try_cast("decimal(18,2)")

@@ -194,7 +194,8 @@ def unscored_skus(outlook: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def unsold_skus(sku_master: DataFrame, clean: DataFrame, position: DataFrame) -> DataFrame:
     """Master SKUs with no clean sales line, with the stock held for them."""
-    sold = clean.select("sku_id").where(F.col("sku_id").isNotNull())
+    # One row per SKU and task travels, however many lines the best seller has.
+    sold = clean.select("sku_id").where(F.col("sku_id").isNotNull()).distinct()
     return (
         sku_master.join(sold, "sku_id", "left_anti")
         .join(position.select("sku_id", "stock_on_hand"), "sku_id", "left")

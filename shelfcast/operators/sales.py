@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import broadcast_if_small, left_join_spreading_nulls
 
 from shelfcast.functions import iso_week, month_end, month_label, week_ending, weekday_name
+from shelfcast.functions.parsing import strip_space
 from shelfcast.operators.cleaning import CLEAN_COLUMNS
 
 ENRICHED_COLUMNS = CLEAN_COLUMNS + [
@@ -153,7 +154,7 @@ def monthly_revenue_dense(clean: DataFrame) -> DataFrame:
 
 def channel_mix(clean: DataFrame) -> DataFrame:
     """Revenue, units, lines and receipts per month and normalised channel, with revenue share."""
-    channel = F.lower(F.trim(F.col("channel")))
+    channel = F.lower(strip_space("channel"))
     agg = clean.groupBy(month_label("date").alias("month"), channel.alias("channel")).agg(
         _money("total_value").alias("revenue"),
         _units().alias("units"),

@@ -1,7 +1,7 @@
 """Forest jobs: fit, evaluate, forecast with the forest, and score the published risk.
 
-The forest is fitted once per session, data folder and training cutoff and
-reused by every job that needs it (evaluation, hybrid forecast, risk,
+The forest is fitted once per session, version of the extracts and training
+cutoff and reused by every job that needs it (evaluation, hybrid forecast, risk,
 timelines); each fit is also saved under the job outputs.
 """
 
@@ -19,7 +19,7 @@ from shelfcast.operators import forecast, model, risk, sales
 from shelfcast.operators.demand import bound_columns
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import output_path, publish_record, publish_table
-from shelfcast.sources import read_result, save_model
+from shelfcast.sources import extract_version, read_result, save_model
 
 _FITTED: dict[tuple, PipelineModel] = {}
 _PUBLISHED: set[tuple] = set()
@@ -38,7 +38,7 @@ def fitted_forest(
     Origin 1 is the evaluation holdout. Fitted models are kept for the life of
     the session and saved to ``models/demand_forest_origin<o>``.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), origin, params)
+    key = (*_session_key(spark, data_dir), origin, params)
     if key not in _FITTED:
         i = RetailInputs(spark, data_dir)
         train, _ = model.split_rows(i.model_panel, _cutoff(i, origin))
@@ -89,9 +89,9 @@ def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = RetailInputs(spark, data_dir)
     forest = fitted_forest(spark, data_dir)
     top = i.model_skus.select("sku_id")
-    # The model SKUs are a fixed top-k (100 rows), so one partition holds the
-    # recursion and the forest is shipped to one task per step.
-    top_history = i.history.join(top, "sku_id", "left_semi").coalesce(1)
+    # The model SKUs are a fixed top-k (100 rows): their histories meet in one
+    # partition, so the forest is shipped to one task per step.
+    top_history = i.history.join(top, "sku_id", "left_semi").repartition(1)
     forest_rows = forecast.recursive_forecast(top_history, i.sku_master, model.predictor(forest))
     rest = i.ma_forecast.join(top, "sku_id", "left_anti")
     return forest_rows.unionByName(rest)
@@ -105,7 +105,8 @@ def hybrid_six_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """Names the session and the extracts as they are now, so that replaced files never meet old results."""
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), extract_version(spark, data_dir))
 
 
 def published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

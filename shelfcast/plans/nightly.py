@@ -20,7 +20,7 @@ from shelfcast.operators.demand import bound_columns
 from shelfcast.plans import modeling
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import output_path
-from shelfcast.sources import read_result, write_record, write_table
+from shelfcast.sources import extract_version, read_result, write_record, write_table
 from shelfcast.sources.outputs import output_exists
 
 
@@ -39,13 +39,14 @@ def nightly_build(spark: SparkSession, data_dir: str, run_id: str | None = None)
 
     ``run_id`` names the run; calling again with the same ``run_id`` (for
     instance after a stop) skips the stages that run already finished. The
-    default is new for every Spark application (today's UTC date and the
-    application id), so a fresh application always builds afresh. Returns one
+    default is new for every Spark application and every change of the extracts
+    (today's UTC date, the application id and the files' version), so neither
+    is ever served an earlier build. Returns one
     row per output: its name, stored path and row count.
     """
     if run_id is None:
         today = datetime.datetime.now(datetime.timezone.utc).date().isoformat()
-        run_id = f"{today}-{spark.sparkContext.applicationId}"
+        run_id = f"{today}-{spark.sparkContext.applicationId}-{extract_version(spark, data_dir)}"
     i = RetailInputs(spark, data_dir)
     out = {name: output_path(spark, data_dir, name) for name in (
         "clean_sales_lines", "rejected_sales_lines", "merged_sales", "weekly_demand",

@@ -267,14 +267,14 @@ SELECT d.store_id, sum(d.copies) AS rows, sum(d.copies) - count(*) AS repeated_r
 FROM d GROUP BY d.store_id"""
 
 SKU_MASTER_QUALITY_SQL = """WITH spellings AS (
-  SELECT DISTINCT trim(category) AS spelling FROM sku_master WHERE category IS NOT NULL),
+  SELECT DISTINCT trim(category, ' \t\r\n\f') AS spelling FROM sku_master WHERE category IS NOT NULL),
 clash AS (
   SELECT spelling, count(*) OVER (PARTITION BY lower(spelling)) > 1 AS case_clash FROM spellings),
 flags AS (
   SELECT m.*, coalesce(c.case_clash, false) AS case_clash
-  FROM sku_master m LEFT JOIN clash c ON c.spelling = trim(m.category))
+  FROM sku_master m LEFT JOIN clash c ON c.spelling = trim(m.category, ' \t\r\n\f'))
 SELECT 'null_category' AS "check", count(*) FILTER (WHERE category IS NULL) AS skus FROM flags
-UNION ALL SELECT 'category_not_canonical', count(*) FILTER (WHERE category IS NOT NULL AND (category <> trim(category) OR case_clash)) FROM flags
+UNION ALL SELECT 'category_not_canonical', count(*) FILTER (WHERE category IS NOT NULL AND (category <> trim(category, ' \t\r\n\f') OR case_clash)) FROM flags
 UNION ALL SELECT 'null_subcategory', count(*) FILTER (WHERE subcategory IS NULL) FROM flags
 UNION ALL SELECT 'null_unit_price', count(*) FILTER (WHERE unit_price IS NULL) FROM flags
 UNION ALL SELECT 'null_cost_price', count(*) FILTER (WHERE cost_price IS NULL) FROM flags
@@ -303,7 +303,7 @@ FROM s LEFT JOIN m ON m.ms = s.ms"""
 
 CHANNEL_MIX_SQL = _with(
     *CLEAN_CTES,
-    """g AS (SELECT strftime(date, '%Y-%m') AS month, lower(trim(channel)) AS channel,
+    """g AS (SELECT strftime(date, '%Y-%m') AS month, lower(trim(channel, ' \t\r\n\f')) AS channel,
        CAST(coalesce(sum(total_value), 0) AS DECIMAL(18,2)) AS revenue,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) AS lines,
        count(DISTINCT receipt_id) AS receipts

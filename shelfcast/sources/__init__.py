@@ -3,6 +3,7 @@
 from shelfcast.sources.tables import (
     SCHEMAS,
     TABLES,
+    extract_version,
     read_csv_extract,
     read_table,
 )
@@ -17,6 +18,7 @@ from shelfcast.sources.outputs import (
 __all__ = [
     "SCHEMAS",
     "TABLES",
+    "extract_version",
     "read_csv_extract",
     "read_record",
     "read_result",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -75,6 +76,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def extract_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of an extract is added, removed or replaced; reads no file's content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(data_dir, n) for n in SCHEMAS])
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{found[0]}-{found[1]}"
+
+
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headered CSV extract with the declared schema of ``name``.
 

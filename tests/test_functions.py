@@ -60,6 +60,15 @@ def test_number_parsing(spark):
     ]
 
 
+def test_parsing_decides_on_the_text_itself(spark):
+    texts = ["2024-01-05\n", "2.00000000001", "1.00499999999999", "1.005", "-1.005", "3.000000000000"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(is_strict_iso_date_text("t").alias("s"), parse_whole_number("t").alias("q"), parse_money("t").alias("m")).collect()
+    assert not any(r.s for r in rows)
+    assert [r.q for r in rows] == [None, None, None, None, None, 3]
+    assert [r.m for r in rows] == [None, *map(Decimal, ("2.00", "1.00", "1.01", "-1.01", "3.00"))]
+
+
 def test_guarded_arithmetic(spark):
     df = spark.createDataFrame([(10.0, 4.0), (10.0, 0.0), (10.0, None), (-2.0, 1.0)], "a double, b double")
     rows = df.select(safe_ratio("a", "b", 99).alias("r"), clip(F.col("a") / 10, 0.0, 0.5).alias("c")).collect()

@@ -46,3 +46,14 @@ def test_record_reads_absent_fields_as_zero(spark, tmp_path):
 def test_views_tolerate_missing_columns(spark):
     df = spark.createDataFrame([("A", 1.0)], "sku_id string, stockout_risk double")
     assert risk.select_available(df, ["rank", "sku_id", "stockout_risk", "action"]).columns == ["sku_id", "stockout_risk"]
+
+
+def test_extract_version_follows_the_files(spark, tmp_path):
+    from shelfcast.sources import SCHEMAS, extract_version
+
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = extract_version(spark, str(tmp_path))
+    assert extract_version(spark, str(tmp_path)) == before
+    spark.createDataFrame([], SCHEMAS["promotions"]).write.mode("append").parquet(str(tmp_path / "promotions.parquet"))
+    assert extract_version(spark, str(tmp_path)) != before
