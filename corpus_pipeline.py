@@ -26,17 +26,30 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return rules.keep_passing(docs)
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a stored number for each row, and that column's name.
+
+    Ids may be null or repeated; the number tells such rows apart when results are joined to them.
+    """
+    number = "_".join(["row", *docs.columns])  # longer than any name in use
+    return materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents"), number
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near-duplicates; repeated rows are duplicates too."""
+    rows, number = _numbered(docs)
+    found = simhash.near_duplicates(rows, id_col=number)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(first, number, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that occur more than once from the texts; every document stays."""
-    left = substrings.remove_duplicate_passages(docs, keep_layout=True).select("doc_id", F.col("kept").alias("text"))
-    others = docs.drop("text", "n_chars")
-    return others.join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows, number = _numbered(docs)
+    left = substrings.remove_duplicate_passages(rows, id_col=number, keep_layout=True)
+    left = left.select(F.col("doc_id").alias(number), F.col("kept").alias("text"))
+    others = rows.drop("text", "n_chars")
+    return others.join(left, number).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
