@@ -77,7 +77,7 @@ def scan(query: np.ndarray, rotated: np.ndarray, length: float, lengths: np.ndar
 
 
 def nearest(
-    vectors: DataFrame, queries: Column, k: int = 20, probed_share: float = 0.7,
+    vectors: DataFrame, queries: Column, k: int = 20, probed_share: float = 0.85,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of largest inner product found for each row where ``queries`` holds, but for itself.
