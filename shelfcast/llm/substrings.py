@@ -29,6 +29,17 @@ ANCHOR = 8
 FILTER_BITS = 1 << 27
 
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest value, the first if tied, of each run of ``width`` neighbours."""
+    place, span = np.arange(len(values)), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = place[:-step], place[step:]
+        place = np.where(values[right] < values[left], right, left)
+        span += step
+    return place
+
+
 def _anchors(hashes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all blocks that lie within one text, with the place and hash of each one's anchor."""
     none = np.zeros(0, np.int64)
@@ -36,10 +47,10 @@ def _anchors(hashes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.nda
         return none, none, none.view(np.uint64)
     width = min(ANCHOR, window)
     runs = rolling(hashes, width)
-    place = np.lib.stride_tricks.sliding_window_view(runs, window - width + 1).argmin(axis=1)
+    place = _smallest(runs, window - width + 1)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hashes))
     starts = np.flatnonzero(left[: len(place)] >= window)
-    place = starts + place[starts]
+    place = place[starts]
     return starts, place, runs[place]
 
 
