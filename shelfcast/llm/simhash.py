@@ -26,6 +26,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.session import materialize
 
 SEED = 42
+HASHED_BYTES = 1 << 20  # of text at a time; each shingle takes 64 counters while bits are added up
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -37,7 +38,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
-        for batch in text_slices(batches, text_col):
+        for batch in text_slices(batches, text_col, HASHED_BYTES):
             hashes: list[int] = []
             counts = []
             for text in texts_of(batch, text_col):
