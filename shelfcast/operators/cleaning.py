@@ -207,6 +207,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
         value_exprs.append(F.struct(F.lit(name).alias("column_name"), c.cast("string").alias("value")))
     pairs = raw.select(F.explode(F.array(*value_exprs)).alias("p")).select("p.column_name", "p.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Every column has a row in the result, even over an empty extract.
+    none = raw.sparkSession.createDataFrame([(c, None, 0) for c in RAW_COLUMNS], "column_name string, value string, n bigint")
+    per_value = per_value.union(none)
 
     is_text = F.col("column_name").isin(*TEXT_COLUMNS)
     blank = F.col("value").isNotNull() & is_text & (strip_space("value") == "")

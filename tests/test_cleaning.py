@@ -69,3 +69,11 @@ def test_approximate_counts_within_two_percent(spark, request, folder):
     )
     off = weekly.where((F.abs(F.col("customers") - F.col("c")) > 0.02 * F.col("c")) | (F.abs(F.col("skus") - F.col("s")) > 0.02 * F.col("s")))
     assert off.count() <= 0.05 * weekly.count()
+
+
+def test_profile_of_an_empty_extract_has_every_column(spark, tiny_dir):
+    raw = spark.read.parquet(f"{tiny_dir}/receipt_lines.parquet")
+    found = cleaning.column_profile(raw.limit(0)).collect()
+    assert [tuple(r) for r in found] == [(c, 0, 0, 0, 0, 0) for c in cleaning.RAW_COLUMNS]
+    rows = raw.count()
+    assert {r["rows"] for r in cleaning.column_profile(raw).collect()} == {rows}
