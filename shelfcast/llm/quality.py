@@ -1,10 +1,12 @@
 """Quality classifier trained by co-training on two views of a document.
 
 One view is the text, the other the page's metadata. Each has a naive Bayes
-classifier of its own. In every round each classifier hands the documents it is
-sure about, with its verdict, to the other one's training set. Both are then
-calibrated on labelled documents kept aside, and their calibrated odds add up
-to the score of every document.
+classifier of its own, calibrated on labelled documents kept aside. In every
+round each classifier hands the documents it is surest about, with its verdict,
+to the other one's training set. They weigh as much there as such verdicts
+prove better than chance on the documents kept aside, so that a view that knows
+nothing cannot spoil the other one. The calibrated odds of both add up to the
+score of every document.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from shelfcast.llm.batches import text_slices
 FEATURES = 1 << 20
 EVIDENCE = 25.0  # log-likelihood ratio from which a feature counts
 STRONG = 3.0  # log-odds against a document from which a feature counts
-SURE = 0.95
+SUREST = 0.1  # share of the documents of each class that a view is surest about
 EDGE = b".,;:!?\"'()[]"
 
 
@@ -79,15 +81,21 @@ def _first_copies(rows: list[np.ndarray]) -> np.ndarray:
     return first
 
 
-def _fit(rows: list[np.ndarray], good: np.ndarray) -> View:
+def _counts(rows: list[np.ndarray], good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """How many good and how many bad documents have each feature, and in the last column how many there are."""
+    none = np.zeros(0, np.int32)
+    found = [np.bincount(np.concatenate([none, *[r for r, s in zip(rows, side) if s]]), minlength=FEATURES) for side in (good, bad)]
+    return np.stack([np.append(f, side.sum()) for f, side in zip(found, (good, bad))])
+
+
+def _text_view(known: np.ndarray) -> View:
     """Naive Bayes over the features whose presence marks bad documents beyond chance.
 
     Features of good documents weigh nothing: any long text has most common
     words, and together they would outvote the few words that make it toxic.
     """
-    counts = [np.bincount(np.concatenate([np.zeros(0, np.int32), *[r for r, g in zip(rows, good) if g == side]]), minlength=FEATURES) for side in (True, False)]
-    totals = max(1, good.sum()), max(1, (~good).sum())
-    share = (counts[0] + counts[1]) / sum(totals)
+    counts, totals = known[:, :-1], np.maximum(1, known[:, -1])
+    share = counts.sum(axis=0) / totals.sum()
     ratio = np.zeros(FEATURES)
     for count, total in zip(counts, totals):
         for part, expected in ((count, share), (total - count, 1 - share)):
@@ -96,6 +104,13 @@ def _fit(rows: list[np.ndarray], good: np.ndarray) -> View:
     return View(np.where((ratio >= EVIDENCE) & (weights < -STRONG), weights, 0).astype(np.float32))
 
 
+def _metadata_view(known: np.ndarray) -> View:
+    """Naive Bayes over all features, smoothed so that one never seen weighs nothing."""
+    totals = np.maximum(1, known[:, -1:])
+    good, bad = np.log((known[:, :-1] + totals / totals.sum()) / totals)
+    return View((good - bad).astype(np.float32))
+
+
 def _calibrate(view: View, rows: list[np.ndarray], good: np.ndarray) -> View:
     """Logistic regression of the labels on the view's sum, slightly held back, by Newton steps."""
     x = np.stack([np.maximum(View(view.weights).odds(rows), -8), np.ones(len(rows))], axis=1)
@@ -107,6 +122,43 @@ def _calibrate(view: View, rows: list[np.ndarray], good: np.ndarray) -> View:
     return View(view.weights, float(line[0]), float(line[1]))
 
 
+@dataclass
+class Verdicts:
+    """The odds from which a view is surest that documents are good or bad, and what such verdicts weigh."""
+
+    good_from: float
+    bad_to: float
+    weights: np.ndarray  # of good and bad verdicts, 0 (no better than chance) to 1 (always right)
+
+    def split(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (odds >= self.good_from) & (odds > self.bad_to), (odds <= self.bad_to) & (odds < self.good_from)
+
+
+def _surest(odds: np.ndarray, good: np.ndarray) -> Verdicts:
+    """Judge a view's surest verdicts by labelled documents it was not trained on."""
+    share = good.mean()
+    found = Verdicts(*np.quantile(odds, [1 - SUREST * share, SUREST * (1 - share)]), np.zeros(2))
+    for side, (chosen, right, chance) in enumerate(zip(found.split(odds), (good, ~good), (share, 1 - share))):
+        n = chosen.sum()
+        if n and chance < 1:
+            hit = right[chosen].mean()
+            least = (hit + 2 / n - 2 * np.sqrt(hit * (1 - hit) / n + 1 / n**2)) / (1 + 4 / n)  # Wilson's bound, two deviations
+            found.weights[side] = max(0.0, (least - chance) / (1 - chance))
+    return found
+
+
+def _handed_over(views: list[list[np.ndarray]], models: list[View], verdicts: list[Verdicts]) -> np.ndarray:
+    """Counts that each view's training set gains by the other one's verdicts."""
+    odds = [model.odds(rows) for model, rows in zip(models, views)]
+    return np.stack([_counts(rows, *v.split(o)) for rows, v, o in zip(views, reversed(verdicts), reversed(odds))])
+
+
+def _joined(known: np.ndarray, handed: np.ndarray, verdicts: Verdicts) -> np.ndarray:
+    """Labelled counts and handed ones, which together never outweigh the labelled documents of their class."""
+    scale = verdicts.weights * np.minimum(1, known[:, -1] / np.maximum(1, handed[:, -1]))
+    return known + scale[:, None] * handed
+
+
 @dataclass
 class QualityModel:
     text: View
@@ -157,15 +209,18 @@ def train(
         none = View(np.zeros(FEATURES, np.float32))
         return QualityModel(none, none, 0.0, tuple(metadata_cols))
     kept_share = np.clip(good_[aside].mean(), 0.01, 0.99)
-    training = [(fit, good_), (fit, good_)]
-    for _ in range(rounds):
-        models = []
-        for rows, (use, verdict) in zip(views, training):
-            model = _fit([r for r, u in zip(rows, use) if u], verdict[use])
-            models.append(_calibrate(model, [r for r, a in zip(rows, aside) if a], good_[aside]))
-        sure = np.log(SURE / (1 - SURE))
-        odds = [model.odds(rows) for model, rows in zip(models, views)]
-        training = [(fit | (~known & (np.abs(o) > sure)), np.where(known, good_, o > 0)) for o in reversed(odds)]
+    labelled = [_counts(rows, fit & good_, fit & ~good_) for rows in views]
+    held = [[r for r, a in zip(rows, aside) if a] for rows in views]
+    unlabelled = [[r for r, k in zip(rows, known) if not k] for rows in views]
+
+    def fitted(counts: list[np.ndarray]) -> list[View]:
+        return [_calibrate(fit_view(c), rows, good_[aside]) for fit_view, c, rows in zip((_text_view, _metadata_view), counts, held)]
+
+    models = fitted(labelled)
+    for _ in range(rounds - 1):
+        verdicts = [_surest(model.odds(rows), good_[aside]) for model, rows in zip(models, held)]
+        handed = _handed_over(unlabelled, models, verdicts)
+        models = fitted([_joined(*x) for x in zip(labelled, handed, reversed(verdicts))])
     return QualityModel(*models, float(np.log(kept_share / (1 - kept_share))), tuple(metadata_cols))
 
 

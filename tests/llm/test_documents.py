@@ -217,6 +217,27 @@ def test_quality_on_held_out_labels(spark):
     assert judged["kept"][~judged["good"]].mean() < 0.25
 
 
+def test_quality_views_teach_each_other(spark):
+    """Bad wording and bad sources that no labelled document has are learnt from the other view's verdicts."""
+    pick = random.Random(6)  # made-up texts and sources
+    rows = []
+    for i in range(4000):
+        labelled, bad = i % 2 == 0, pick.random() < 0.3
+        words = pick.sample(WORDS, 8)
+        source = pick.choice(["farm", "mill"] if bad or pick.random() < 0.1 else ["shop", "school"])
+        if bad and (labelled or i % 4 == 1):
+            words.append("grubby")
+            source = source if labelled else "cellar"
+        elif bad:
+            words.append("shoddy")
+        rows.append((i, " ".join(words) + f" {i}", source, not bad if labelled else None))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, good boolean")
+    alone, taught = (quality.train(frame.drop("good"), frame.select("doc_id", "good"), F.col("good"), ("source",), rounds=n) for n in (1, 3))
+    word, source = quality._hashed({b"shoddy"}), quality.metadata_features({"source": "cellar"})
+    assert alone.text.weights[word] == 0 and taught.text.weights[word] < -quality.STRONG
+    assert alone.metadata.weights[source] == 0 and taught.metadata.weights[source] < -1
+
+
 def test_quality_without_labels(docs):
     labels = docs.sparkSession.createDataFrame([(3, None)], "doc_id long, good boolean")
     model = quality.train(docs, labels, F.col("good"), metadata_cols=("kept",))
