@@ -65,7 +65,8 @@ class View:
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
         totals = np.append(0, np.cumsum(self.weights[np.concatenate([np.zeros(0, np.int32), *rows])], dtype=np.float64))
         ends = np.cumsum(sizes)
-        return self.slope * (totals[ends] - totals[ends - sizes]) + self.shift
+        sums = np.round(totals[ends] - totals[ends - sizes], 6)  # equal documents are equal in any batch
+        return self.slope * sums + self.shift
 
 
 def _first_copies(rows: list[np.ndarray]) -> np.ndarray:
@@ -147,10 +148,34 @@ def _surest(odds: np.ndarray, good: np.ndarray) -> Verdicts:
     return found
 
 
-def _handed_over(views: list[list[np.ndarray]], models: list[View], verdicts: list[Verdicts]) -> np.ndarray:
-    """Counts that each view's training set gains by the other one's verdicts."""
-    odds = [model.odds(rows) for model, rows in zip(models, views)]
-    return np.stack([_counts(rows, *v.split(o)) for rows, v, o in zip(views, reversed(verdicts), reversed(odds))])
+def _handed_over(docs: DataFrame, models: list[View], verdicts: list[Verdicts], sampled: np.ndarray) -> np.ndarray:
+    """Counts that each view's training set gains by the other one's verdicts on all documents outside the sample.
+
+    Every document is judged where it lies; only counts of features travel.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast((models, verdicts, sampled))  # FEATURES weights a view and a bounded sample
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (by_text, by_page), (text_sure, page_sure), known = shipped.value
+        total = np.zeros((2, 2, FEATURES + 1), np.int64)
+        for batch in text_slices(batches, "words"):
+            batch = batch.filter(pa.array(~np.isin(batch.column("key").to_numpy(), known)))
+            texts = [text_features(t or "") for t in batch.column("words").to_pylist()]
+            pages = [metadata_features(r) for r in batch.column("page").to_pylist()]
+            for view, rows, sides in ((0, texts, page_sure.split(by_page.odds(pages))), (1, pages, text_sure.split(by_text.odds(texts)))):
+                total[view] += _counts(rows, *sides)
+        for view, teacher in enumerate((page_sure, text_sure)):
+            total[view][teacher.weights == 0] = 0  # verdicts that weigh nothing need not travel
+            at = np.flatnonzero(total[view].any(axis=0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), view, np.int32)), pa.array(at.astype(np.int32)), *map(pa.array, total[view][:, at])], names=["view", "feature", "good", "bad"])
+
+    counted = docs.mapInArrow(count, "view int, feature int, good long, bad long")
+    found = counted.groupBy("view", "feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()
+    handed = np.zeros((2, 2, FEATURES + 1), np.int64)
+    for side, name in enumerate(("good", "bad")):
+        handed[found["view"].to_numpy(), side, found["feature"].to_numpy()] = found[name].to_numpy()
+    return handed
 
 
 def _joined(known: np.ndarray, handed: np.ndarray, verdicts: Verdicts) -> np.ndarray:
@@ -172,54 +197,49 @@ class QualityModel:
 
 def train(
     docs: DataFrame, labels: DataFrame, good: Column, metadata_cols: tuple[str, ...] = ("lang", "source", "n_chars"),
-    labelled_rows: int = 10_000, unlabelled_rows: int = 4_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    labelled_rows: int = 10_000, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text",
 ) -> QualityModel:
-    """Co-train on a sample of at most ``labelled_rows`` and ``unlabelled_rows`` documents, spread over all by a hash.
+    """Co-train on at most ``labelled_rows`` labels, spread over all by a hash, and on all other documents without theirs.
 
     ``good`` is an expression over ``labels``; where it is null the document counts as unlabelled.
     """
     marked = labels.select(F.col(id_col), good.alias("good")).where("good is not null").dropDuplicates([id_col])
-    joined = docs.select(id_col, text_col, *[F.col(c) for c in metadata_cols if c not in (id_col, text_col)]).join(marked, id_col, "left")
+    everything = docs.select(F.col(id_col), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("words"), F.struct(*metadata_cols).alias("page"))
+    rows = everything.join(marked, id_col)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
-            texts = [text_features(t or "") for t in batch.column(text_col).to_pylist()]
-            pages = [metadata_features(r) for r in batch.select(list(metadata_cols)).to_pylist()]
+        for batch in text_slices(batches, "words"):
+            texts = [text_features(t or "") for t in batch.column("words").to_pylist()]
+            pages = [metadata_features(r) for r in batch.column("page").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("good"), batch.column("fold"), *[pa.array(x, pa.list_(pa.int32())) for x in (texts, pages)]], names=["good", "fold", "text", "page"])
-
-    def sample(rows: DataFrame, most: int) -> list:
-        share = most / max(most, rows.count())
-        chosen = rows.withColumn("fold", F.pmod(F.xxhash64(id_col), F.lit(1_000_003)))
-        chosen = chosen.where(F.col("fold") < share * 1_000_003).limit(most)
-        return chosen.mapInArrow(features, "good boolean, fold long, text array<int>, page array<int>").toArrow()
-
-    tables = [sample(joined.where("good is not null"), labelled_rows), sample(joined.where("good is null"), unlabelled_rows)]
-    table = pa.concat_tables(tables)
-
-    def lists(column: str) -> list[np.ndarray]:
-        return [row.values.to_numpy() for row in table.column(column)]
-
-    views = [lists("text"), lists("page")]
-    known = np.arange(len(table)) < len(tables[0])
-    good_ = np.array([bool(g) for g in table.column("good").to_pylist()], bool)
-    aside = known & (table.column("fold").to_numpy() % 5 == 0) if len(table) else known
-    fit = known & ~aside & _first_copies(views[0])
+                [batch.column("good"), batch.column("key"), *[pa.array(x, pa.list_(pa.int32())) for x in (texts, pages)]], names=["good", "key", "text", "page"])
+
+    fold = F.pmod("key", F.lit(1_000_003))
+    share = labelled_rows / max(labelled_rows, rows.count())
+    chosen = rows.where(fold < share * 1_000_003).limit(labelled_rows)
+    table = chosen.mapInArrow(features, "good boolean, key long, text array<int>, page array<int>").toArrow()
+    views = [[row.values.to_numpy() for row in table.column(c)] for c in ("text", "page")]
+    good_ = np.array(table.column("good").to_pylist(), bool)
+    keys = table.column("key").to_numpy()
+    aside = keys % 1_000_003 % 5 == 0
+    fit = ~aside & _first_copies(views[0])
     if not fit.any() or not aside.any():
         none = View(np.zeros(FEATURES, np.float32))
         return QualityModel(none, none, 0.0, tuple(metadata_cols))
     kept_share = np.clip(good_[aside].mean(), 0.01, 0.99)
     labelled = [_counts(rows, fit & good_, fit & ~good_) for rows in views]
     held = [[r for r, a in zip(rows, aside) if a] for rows in views]
-    unlabelled = [[r for r, k in zip(rows, known) if not k] for rows in views]
 
     def fitted(counts: list[np.ndarray]) -> list[View]:
         return [_calibrate(fit_view(c), rows, good_[aside]) for fit_view, c, rows in zip((_text_view, _metadata_view), counts, held)]
 
-    models = fitted(labelled)
+    models, teachers = fitted(labelled), None
     for _ in range(rounds - 1):
         verdicts = [_surest(model.odds(rows), good_[aside]) for model, rows in zip(models, held)]
-        handed = _handed_over(unlabelled, models, verdicts)
+        before, teachers = teachers, [m.weights if v.weights.any() else None for m, v in zip(models, verdicts)]
+        if before and all(map(np.array_equal, before, teachers)):
+            break  # the same verdicts again would change nothing
+        handed = _handed_over(everything.drop(id_col), models, verdicts, keys)
         models = fitted([_joined(*x) for x in zip(labelled, handed, reversed(verdicts))])
     return QualityModel(*models, float(np.log(kept_share / (1 - kept_share))), tuple(metadata_cols))
 

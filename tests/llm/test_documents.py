@@ -238,6 +238,18 @@ def test_quality_views_teach_each_other(spark):
     assert alone.metadata.weights[source] == 0 and taught.metadata.weights[source] < -1
 
 
+def test_quality_learns_from_every_unlabelled_document(spark, monkeypatch):
+    handed = []
+    whole = quality._handed_over
+    monkeypatch.setattr(quality, "_handed_over", lambda *a: handed.append(whole(*a)) or handed[-1])
+    kind = lambda i: "grubby" if i % 3 == 0 else "clean"
+    # Made-up texts, each with words of its own.
+    rows = [(i, " ".join([kind(i), *(f"{k}-{i}" for k in range(8))]), kind(i), i % 3 > 0 if i < 1000 else None) for i in range(13_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, good boolean")
+    quality.train(frame.drop("good"), frame.select("doc_id", "good"), F.col("good"), ("source",), labelled_rows=1000)
+    assert handed[0][:, :, -1].sum(axis=1).min() > 11_900  # features may share a hash
+
+
 def test_quality_without_labels(docs):
     labels = docs.sparkSession.createDataFrame([(3, None)], "doc_id long, good boolean")
     model = quality.train(docs, labels, F.col("good"), metadata_cols=("kept",))
