@@ -1,11 +1,12 @@
 """Score texts with a hidden Markov language model trained by Baum-Welch.
 
 A text is a sequence of words and one end token. The most frequent words are
-symbols of their own; every other word shares the symbol of its ending, within
-which it is drawn in proportion to its count plus one, as is one unseen word.
-Latent states emit symbols, so the model stays small while every word of the
-corpus keeps its own probability. Counts of all words stay in a table; only
-the most frequent ones, a bounded number, go to every task.
+symbols of their own; every other word shares the symbol of its ending while
+the latent states are fitted. The last round then counts for every word how
+often each state emits it, so each state draws every word of the corpus with a
+probability of its own. Within an ending that is the word's count in the state
+plus one, as for one unseen word. These counts stay in a table, which each
+text's words are joined to; only a bounded number of words go to every task.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def build_vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
 
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str, held_out: Column) -> DataFrame:
-    """Each text as symbols, with the parts of its scores that need no state, and its words that were not shipped."""
+    """Each text as symbols, with the parts of its scores that need no state, its words that were not shipped and those that share a symbol."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)  # SHIPPED_WORDS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,6 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str
             times = np.where(found, v.times[at], 0) if len(v.words) else np.zeros(len(hashes), np.int64)
             symbol = np.where(found, v.symbols[at], 1 + v.own + endings) if len(v.words) else 1 + v.own + endings
             log_times = np.log10(times + 1.0)
-            within = np.where(symbol > v.own, log_times - np.log10(v.ending_total[endings]), 0.0)
             ends = np.cumsum(sizes)
 
             def per_text(values: np.ndarray) -> np.ndarray:
@@ -120,18 +120,21 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: str
 
             codes = np.insert(symbol[tokens], ends, 0).astype("<u2").tobytes()
             cuts = (2 * np.cumsum(sizes + 1)).tolist()
-            rare = np.flatnonzero(~found[tokens])
-            row = np.searchsorted(ends, rare, side="right")
-            rare_cuts = np.searchsorted(row, np.arange(len(sizes) + 1))
+
+            def listed(chosen: np.ndarray) -> pa.ListArray:
+                at = np.flatnonzero(chosen[tokens])
+                cuts = np.searchsorted(at, np.concatenate([[0], ends]))
+                return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[tokens[at]]))
+
             yield pa.RecordBatch.from_arrays([
                 batch.column(id_col), batch.column("held_out"), pa.array(sizes + 1),
                 pa.array(per_text(found.astype(np.int64)) + (v.texts > 0)),
-                pa.array(per_text(log_times) + math.log10(v.texts + 1)), pa.array(per_text(within)),
+                pa.array(per_text(log_times) + math.log10(v.texts + 1)),
                 pa.array([codes[a:b] for a, b in zip([0, *cuts], cuts)], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(rare_cuts, pa.int32()), pa.array(hashes[tokens[rare]])),
-            ], names=["doc_id", "held_out", "n_tokens", "n_known", "log_times", "within", "codes", "rare"])
+                listed(~found), listed(symbol > v.own),
+            ], names=["doc_id", "held_out", "n_tokens", "n_known", "log_times", "codes", "rare", "shared"])
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, within double, codes binary, rare array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, codes binary, rare array<long>, shared array<long>"
     return docs.select(F.col(id_col).cast("long").alias(id_col), held_out.alias("held_out"), text_col).mapInArrow(encode, schema)
 
 
@@ -199,12 +202,26 @@ def expected_counts(chain_: Chain, sequences: list[np.ndarray]) -> Chain:
     return Chain(ahead[: step[1]].sum(axis=0), moves * chain_.move, emitted)
 
 
-def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 4, seed: int = 7) -> Chain:
-    """Fit by Baum-Welch over all texts that are not held out; counts add up across tasks."""
+def _by_word(batch: pa.RecordBatch, own: int, first: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The texts with a number from ``first`` on for each word that shares a symbol; these words and their symbols."""
+    codes = [np.frombuffer(c, "<u2") for c in batch.column("codes").to_pylist()]
+    flat = np.concatenate(codes).astype(np.int32)
+    at = np.flatnonzero(flat > own)
+    words, index, place = np.unique(batch.column("shared").flatten().to_numpy(), return_index=True, return_inverse=True)
+    symbols = flat[at[index]]
+    flat[at] = first + place
+    return np.split(flat, np.cumsum([len(c) for c in codes])[:-1]), words, symbols
+
+
+def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 4, seed: int = 7) -> tuple[Chain, DataFrame]:
+    """Fit by Baum-Welch over all texts that are not held out; counts add up across tasks.
+
+    Also returns the last round's counts in each state for every ``word`` that shares a ``symbol``.
+    """
     spark = encoded.sparkSession
     times = np.ones(1 + vocabulary.own + ENDINGS)
     times[0] += vocabulary.texts
-    own = vocabulary.symbols <= vocabulary.own
+    own, own_symbols = vocabulary.symbols <= vocabulary.own, vocabulary.own
     times[vocabulary.symbols[own]] += vocabulary.times[own]
     times[1 + vocabulary.own :] = vocabulary.ending_total
     prior = times / times.sum()
@@ -212,22 +229,38 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
     emit = prior[:, None] * np.exp(random.normal(size=(len(prior), states)))
     chain_ = Chain(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
     columns = [f"s{k}" for k in range(states)]
-    schema = "symbol int, " + ", ".join(f"{c} double" for c in columns)
-    for _ in range(rounds):
+    schema = "word long, symbol int, " + ", ".join(f"{c} double" for c in columns)
+    sums = [F.sum(c).alias(c) for c in columns]
+    for step in range(rounds):
+        last = step == rounds - 1
         shipped = spark.sparkContext.broadcast(chain_)  # at most OWN_SYMBOLS + ENDINGS + 1 rows
 
-        def count(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], shipped=shipped, last=last) -> Iterator[pa.RecordBatch]:
             model, total = shipped.value, None
+
+            def table(words: np.ndarray | None, symbols: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+                keys = pa.nulls(len(rows), pa.int64()) if words is None else pa.array(words)
+                return pa.RecordBatch.from_arrays([keys, pa.array(symbols, pa.int32()), *map(pa.array, rows.T.copy())], names=["word", "symbol", *columns])
+
             for batch in text_slices(batches, "codes", TRAIN_BYTES):
-                codes = [np.frombuffer(c, "<u2") for c in batch.column("codes").to_pylist()]
-                new = expected_counts(model, [c[i : i + SEGMENT] for c in codes for i in range(0, len(c), SEGMENT)])
+                if last:
+                    codes, words, symbols = _by_word(batch, own_symbols, len(model.emit))
+                    wide = Chain(model.start, model.move, np.concatenate([model.emit, model.emit[symbols]]))
+                else:
+                    codes, wide = [np.frombuffer(c, "<u2") for c in batch.column("codes").to_pylist()], model
+                new = expected_counts(wide, [c[i : i + SEGMENT] for c in codes for i in range(0, len(c), SEGMENT)])
+                if last:
+                    yield table(words, symbols, new.emit[len(model.emit) :])
+                    new.emit = new.emit[: len(model.emit)]
                 total = new if total is None else Chain(total.start + new.start, total.move + new.move, total.emit + new.emit)
             if total is not None:
                 rows = np.concatenate([total.emit, total.move, total.start[None]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows)), pa.int32()), *map(pa.array, rows.T.copy())], names=["symbol", *columns])
+                yield table(None, np.arange(len(rows)), rows)
 
-        counts = encoded.where("not held_out").select("codes").mapInArrow(count, schema)
-        found = counts.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+        counts = encoded.where("not held_out").select("codes", "shared").mapInArrow(count, schema)
+        if last:
+            counts = materialize(counts.groupBy("word", "symbol").agg(*sums), "word-states")
+        found = counts.groupBy("symbol").agg(*sums).toArrow()
         if not found.num_rows:
             break
         rows = np.empty((len(prior) + states + 1, states))
@@ -235,7 +268,7 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
         emit = rows[: len(prior)] + prior[:, None]  # a symbol unseen in some state keeps a little of its overall share
         move, start = rows[len(prior) : -1] + 0.01, rows[-1] + 0.01
         chain_ = Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
-    return chain_
+    return chain_, counts.where("word is not null")
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,19 +285,34 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     training = docs.where("not held_out")
     counts = materialize(count_words(training, "text"), "word-counts")
     vocabulary = build_vocabulary(counts, training.count())
-    encoded = materialize(_encoded(docs, vocabulary, "doc_id", "text", F.col("held_out")), "encoded-texts")
-    chain_ = train_chain(encoded, vocabulary, states, rounds)
-    shipped = docs.sparkSession.sparkContext.broadcast(chain_)
+    encoded = _encoded(docs, vocabulary, "doc_id", "text", F.col("held_out")).withColumn("row", F.monotonically_increasing_id())
+    encoded = materialize(encoded, "encoded-texts")
+    chain_, word_states = train_chain(encoded, vocabulary, states, rounds)
+    columns = [f"s{k}" for k in range(states)]
+    shared = np.zeros((len(chain_.emit), states))
+    for row in word_states.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).collect():  # at most ENDINGS
+        shared[row["symbol"]] = row[1:]
+    lift = np.divide(shared.sum(axis=1, keepdims=True), shared, out=np.zeros_like(shared), where=shared > 0)
+    shipped = docs.sparkSession.sparkContext.broadcast((chain_, lift, vocabulary.own, vocabulary.ending_total))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, lift, own, ending_total = shipped.value
         for batch in text_slices(batches, "codes", SCORE_BYTES):
-            codes = [np.frombuffer(c, "<u2") for c in batch.column("codes").to_pylist()]
-            likelihood = pa.array(log10_likelihood(shipped.value, codes))
-            rest = [c for c in batch.schema.names if c != "codes"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), likelihood], names=[*rest, "likelihood"])
-
-    names = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, within double, rare array<long>"
-    scored = materialize(encoded.mapInArrow(score, names + ", likelihood double").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+            codes, words, symbols = _by_word(batch, own, len(model.emit))
+            found = batch.column("found").flatten().flatten()
+            counts = np.zeros((len(words), states))
+            counts[np.searchsorted(words, found[0].to_numpy())] = np.stack([c.to_numpy() for c in found[1:]], axis=1)
+            drawn = (counts * lift[symbols] + 1) / ending_total[symbols - own - 1][:, None]
+            wide = Chain(model.start, model.move, np.concatenate([model.emit, model.emit[symbols] * drawn]))
+            rest = [c for c in batch.schema.names if c not in ("codes", "shared", "found")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(log10_likelihood(wide, codes))], names=[*rest, "score"])
+
+    # One row for each text and word meets the table of all words; the counts found return to their text.
+    pairs = encoded.select("row", F.explode(F.array_distinct("shared")).alias("word")).join(word_states, "word")
+    found = pairs.groupBy("row").agg(F.collect_list(F.struct("word", *[F.col(c).cast("float") for c in columns])).alias("found"))
+    names = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, rare array<long>, row long, score double"
+    kept = ["doc_id", "held_out", "n_tokens", "n_known", "log_times", "rare", "row", "codes", "shared", "found"]
+    scored = materialize(encoded.join(found, "row", "left").select(kept).mapInArrow(score, names), "scored-texts")
     # Words too rare to ship: one row for each text and word meets the table of all counts.
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
     known = counts.where(F.col("times") < vocabulary.least).select("word", "times")
@@ -275,4 +323,4 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("log_times") + more - F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)).alias("base_score"),
-        (F.col("likelihood") + F.col("within") + more).alias("score"))
+        "score")

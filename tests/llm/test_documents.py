@@ -175,6 +175,18 @@ def test_latent_model_beats_counts_on_held_out_texts(spark):
     assert gain > 0.2  # knowing the language is worth log10(2)
 
 
+def test_states_know_words_without_a_symbol(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "OWN_SYMBOLS", 20)
+    pick = random.Random(9)  # two invented languages whose words share their endings
+    often, seldom = ([[f"{c}{n}{i}end" for i in range(m)] for c in "ab"] for n, m in (("x", 10), ("y", 200)))
+    text = lambda i, j: " ".join(f"{pick.choice(often[i])} {pick.choice(often[i])} {pick.choice(seldom[j])}" for _ in range(20))
+    rows = [(i, text(i % 2, i % 2)) for i in range(400)] + [(1000 + i, text(i % 2, 1 - i % 2)) for i in range(40)]
+    held_out = (F.col("doc_id") % 5 == 0) | (F.col("doc_id") >= 1000)
+    scores = hmm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_out, states=2, rounds=8)
+    pure, mixed = (scores.where("held_out").where(w).agg(F.avg(F.col("score") - F.col("base_score"))).first()[0] for w in ("doc_id < 1000", "doc_id >= 1000"))
+    assert pure > mixed + 2
+
+
 def exact_neighbours(rows, k):
     usable = {i: np.array(v, float) for i, v in rows if v and all(x is not None and math.isfinite(x) for x in v) and any(v)}
     return {q: sorted(((-float(v @ usable[q]), i) for i, v in usable.items() if i != q))[:k] for q in usable if q % 20 == 0}
