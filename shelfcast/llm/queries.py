@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, hmm, neighbours, packing, quality, rules, simhash, substrings, token_files, tokens
+from shelfcast.llm import bpe, hmm, neighbours, packing, quality, rules, similar, simhash, substrings, token_files, tokens, whitening
 from shelfcast.session import ensure_checkpoint_dir
 
 
@@ -86,3 +86,13 @@ def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur more than once."""
     left = substrings.remove_duplicate_passages(table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, sf_dir, "embeddings"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return similar.similar_vectors(table(spark, sf_dir, "embeddings"))
