@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around a value before parsing: space, tab, CR, LF, form feed.
-EDGE_SPACE_CHARS = " \t\r\n\f"
+# White space removed around a value before parsing: space, tab, CR, LF, form feed, vertical tab.
+EDGE_SPACE_CHARS = " \t\r\n\f\v"
 # A calendar date written yyyy-MM-dd with a four-digit year.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number: optional sign, digits, optional fraction, no grouping.

@@ -33,14 +33,14 @@ PANEL_COLUMNS = [
 ]
 
 
-def weekly_units(clean: DataFrame) -> DataFrame:
-    """Units and lines per SKU (exact text) and week, for weeks with sales.
+def weekly_units(clean: DataFrame, keys: tuple[str, ...] = ("sku_id",)) -> DataFrame:
+    """Units and lines per SKU (exact text), or other ``keys``, and week, for weeks with sales.
 
     NULL quantities add nothing; a week whose quantities are all NULL sums to 0.
     """
     return (
         clean.where(F.col("sku_id").isNotNull())
-        .groupBy("sku_id", week_ending("date").alias("week_ending"))
+        .groupBy(*keys, week_ending("date").alias("week_ending"))
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
             F.count(F.lit(1)).alias("lines"),
@@ -99,6 +99,12 @@ def sku_attributes(sku_master: DataFrame, columns: list[str]) -> DataFrame:
     return sku_master.select("sku_id", *out)
 
 
+def units_by_week(weekly: DataFrame) -> DataFrame:
+    """Each SKU's weekly units as a map ``sold`` by week: one entry per week with sales, however many lines there are."""
+    return weekly.groupBy("sku_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("week_ending", F.col("units").cast("double")))).alias("sold"))
+
+
 def demand_panel(weekly: DataFrame, skus: DataFrame, sku_master: DataFrame, bounds: DataFrame) -> DataFrame:
     """Dense SKU x week panel with calendar, price, lag and rolling features.
 
@@ -114,9 +120,7 @@ def demand_panel(weekly: DataFrame, skus: DataFrame, sku_master: DataFrame, boun
     panel rather than by the SKU list.
     """
     first_week, last_week = bound_columns(bounds)
-    sold = weekly.groupBy("sku_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("week_ending", F.col("units").cast("double")))).alias("sold")
-    )
+    sold = units_by_week(weekly)
     attrs = sku_attributes(sku_master, ["category", "subcategory", "unit_price", "cost_price"])
     spine = skus.select("sku_id", F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"))
     dense = spine.join(attrs, "sku_id", "left").join(sold, "sku_id", "left").select(
@@ -154,9 +158,13 @@ def with_lag_features(panel: DataFrame) -> DataFrame:
     return panel.withColumns(cols)
 
 
-def history_state(weekly: DataFrame, skus: DataFrame, bounds: DataFrame, weeks: int = RECENT_WEEKS) -> DataFrame:
+def history_state(
+    weekly: DataFrame, skus: DataFrame, bounds: DataFrame, weeks: int = RECENT_WEEKS, keys: tuple[str, ...] = ("sku_id",)
+) -> DataFrame:
     """Each SKU's last ``weeks`` weekly quantities, oldest first, ending at the last week.
 
+    Other ``keys`` of ``weekly`` and ``skus``, such as store and SKU, have a history each.
+
     Only the trailing weeks are densified: the recent weekly sums are gathered
     into a small per-SKU map (at most ``weeks`` entries) and read back along the
     week sequence, with 0 for weeks without sales.
@@ -165,18 +173,18 @@ def history_state(weekly: DataFrame, skus: DataFrame, bounds: DataFrame, weeks:
     start = F.greatest(first_week, F.date_sub(last_week, 7 * (weeks - 1)))
     recent = (
         weekly.where(F.col("week_ending") > F.date_sub(last_week, 7 * weeks))
-        .groupBy("sku_id")
+        .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("week_ending", F.col("units").cast("double")))).alias("sold"))
     )
     # Bounds become plain columns first: higher-order functions take no subqueries.
-    state = skus.join(recent, "sku_id", "left").select(
-        "sku_id", "sold", start.alias("start"), last_week.alias("last_week")
+    state = skus.join(recent, list(keys), "left").select(
+        *keys, "sold", start.alias("start"), last_week.alias("last_week")
     )
     history = F.transform(
         F.sequence(F.col("start"), F.col("last_week"), seven_days()),
         lambda d: F.coalesce(F.try_element_at(F.col("sold"), d), F.lit(0.0)),
     )
-    return state.select("sku_id", "last_week", history.alias("history"))
+    return state.select(*keys, "last_week", history.alias("history"))
 
 
 def recent_demand_expr(history: Column) -> Column:

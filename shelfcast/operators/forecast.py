@@ -16,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.demand import sku_attributes, step_features
+from shelfcast.functions import wape
+from shelfcast.operators.demand import RECENT_WEEKS, bound_columns, seven_days, sku_attributes, step_features, units_by_week
+from shelfcast.operators.model import BACKTEST_ORIGINS, HOLDOUT_WEEKS
+from shelfcast.operators.risk import UNKNOWN_CATEGORY
 from shelfcast.session import materialize
 
 HORIZON = 6
@@ -86,6 +89,37 @@ def moving_average_totals(history: DataFrame, horizon: int = HORIZON) -> DataFra
     return history.select("sku_id", total.alias("forecast_6w_units"))
 
 
+def moving_average_backtest(weekly: DataFrame, skus: DataFrame, sku_master: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Accuracy per category of the moving-average forecasts made at earlier cutoffs, for the given SKUs.
+
+    The cutoffs lie 8, 16, 24 and 32 weeks before the last week. A SKU's weekly sums
+    are gathered once; the history before each cutoff and the six weeks from it on are
+    read from there, so later sales can't enter a forecast. ``sku_wape`` compares SKU by
+    SKU, ``category_wape`` the category's weekly totals. A cutoff without earlier weeks is left out.
+    """
+    first_week, last_week = bound_columns(bounds)
+    # Bounds become plain columns first: higher-order functions take no subqueries.
+    origins = skus.join(units_by_week(weekly), "sku_id", "left").select(
+        "sku_id", "sold", first_week.alias("first_week"), last_week.alias("last_week"), F.explode(F.array(*map(F.lit, BACKTEST_ORIGINS))).alias("origin"))
+    origins = origins.withColumn("cutoff", F.date_sub("last_week", F.col("origin") * 7 * HOLDOUT_WEEKS)).where("cutoff > first_week")
+
+    def units(start: Column, end: Column) -> Column:
+        return F.transform(F.sequence(start, end, seven_days()), lambda d: F.coalesce(F.try_element_at(F.col("sold"), d), F.lit(0.0)))
+
+    history = units(F.greatest("first_week", F.date_sub("cutoff", 7 * RECENT_WEEKS)), F.date_sub("cutoff", 7))
+    actual = units(F.col("cutoff"), F.date_add("cutoff", 7 * (HORIZON - 1)))
+    weeks = origins.withColumn("history", history).select(
+        "sku_id", "origin", "cutoff", F.posexplode(F.arrays_zip(actual.alias("y"), moving_average_path(F.col("history")).alias("p"))).alias("week", "units"))
+    labelled = weeks.join(sku_master.select("sku_id", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category")), "sku_id")
+    y, p = F.col("units.y"), F.col("units.p")
+    by_week = labelled.groupBy("origin", "cutoff", "category", "week").agg(
+        F.count(F.lit(1)).alias("skus"), F.sum(y).alias("y"), F.sum(p).alias("p"), F.sum(F.abs(y)).alias("size"), F.sum(F.abs(y - p)).alias("error"))
+    size = F.sum("size")
+    return by_week.groupBy(F.col("origin").cast("int").alias("origin"), "cutoff", "category").agg(
+        F.max("skus").alias("skus"), F.sum("skus").alias("rows"), F.sum("y").alias("actual_units"), F.sum("p").alias("forecast_units"),
+        (F.lit(100.0) * F.sum("error") / F.when(size == 0, F.lit(1.0)).otherwise(size)).alias("sku_wape"), wape("y", "p").alias("category_wape"))
+
+
 def recursive_forecast(
     history: DataFrame,
     sku_master: DataFrame,

@@ -20,14 +20,15 @@ SKUs cannot skew a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import broadcast_if_small
 
 from shelfcast.functions import week_ending
-from shelfcast.operators.demand import bound_columns, seven_days
+from shelfcast.operators.demand import bound_columns, seven_days, units_by_week
 
+COMPARISON_WEEKS = 4
 TARGET_ALL, TARGET_SKU, TARGET_CATEGORY, TARGET_BRAND = "All", "SKU", "Category", "Brand"
 
 
@@ -53,18 +54,17 @@ def _exposure(weeks: DataFrame, target_type: str, key: str) -> DataFrame:
             F.count(F.lit(1)).alias(f"n_{target_type}"),
             F.max("discount_pct").alias(f"d_{target_type}"),
             F.bit_or("day_mask").alias(f"m_{target_type}"),
+            F.collect_list("promo_id").alias(f"p_{target_type}"),  # at most all promotions; not computed unless read
         )
     )
 
 
-def promotion_weekly_features(
-    sku_master: DataFrame, promotions: DataFrame, bounds: DataFrame
-) -> DataFrame:
+def promotion_exposure(sku_master: DataFrame, promotions: DataFrame, bounds: DataFrame) -> DataFrame:
     """Promotion exposure per master SKU and panel week.
 
     active_promos = applying promotions active in the week, max_discount_pct
     their largest discount (0 when none), promo_days = days of the week covered
-    by at least one of them.
+    by at least one of them, promo_ids = the promotions themselves.
     """
     first_week, last_week = bound_columns(bounds)
     skus = sku_master.where(F.col("sku_id").isNotNull()).select("sku_id", "category", "brand").dropDuplicates(["sku_id"])
@@ -91,9 +91,51 @@ def promotion_weekly_features(
         count.cast("int").alias("active_promos"),
         disc.cast("double").alias("max_discount_pct"),
         F.bit_count(mask).cast("int").alias("promo_days"),
+        F.flatten(F.array(*[F.coalesce(F.col(f"p_{k}"), F.array().cast("array<string>")) for k in kinds])).alias("promo_ids"),
     )
 
 
+def promotion_weekly_features(sku_master: DataFrame, promotions: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``promotion_exposure`` as demand features, without the promotions' ids."""
+    return promotion_exposure(sku_master, promotions, bounds).drop("promo_ids")
+
+
+def promotion_lift(weekly: DataFrame, sku_master: DataFrame, promotions: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Units sold in each promotion's weeks against the same SKUs' nearby weeks without any promotion.
+
+    A SKU is compared with its own mean over the promotion-free weeks among the
+    four before its first and the four after its last promotion week; a SKU
+    without any is only counted in ``skipped_skus``. Those eight weeks are summed
+    beside every panel week, so no promotion is joined with its comparison weeks.
+    """
+    panel = promotion_exposure(sku_master, promotions, bounds).join(units_by_week(weekly), "sku_id", "left").select(
+        "sku_id", "date", "active_promos", "promo_ids", F.coalesce(F.try_element_at("sold", "date"), F.lit(0.0)).alias("units"))
+    by_week = Window.partitionBy("sku_id").orderBy("date")
+    free = F.when(F.col("active_promos") == 0, F.col("units"))
+
+    def free_weeks(first: int, last: int) -> Column:
+        frame = by_week.rowsBetween(first, last)
+        return F.struct(F.count(free).over(frame).alias("n"), F.coalesce(F.sum(free).over(frame), F.lit(0.0)).alias("units"))
+
+    n = COMPARISON_WEEKS
+    beside = panel.withColumns({"before": free_weeks(-n, -1), "after": free_weeks(1, n)})
+    per_sku = beside.withColumn("promo_id", F.explode("promo_ids")).groupBy("promo_id", "sku_id").agg(
+        F.count(F.lit(1)).alias("weeks"), F.sum("units").alias("units"), F.min_by("before", "date").alias("before"), F.max_by("after", "date").alias("after"))
+    compared = F.col("before.n") + F.col("after.n")
+    normal = F.when(compared > 0, (F.col("before.units") + F.col("after.units")) / compared)
+    sums = per_sku.withColumn("normal", normal).groupBy("promo_id").agg(
+        F.count("normal").alias("skus"),
+        F.count_if(F.col("normal").isNull()).alias("skipped_skus"),
+        F.sum(F.when(F.col("normal").isNotNull(), F.col("weeks"))).alias("sku_weeks"),
+        F.sum(F.when(F.col("normal").isNotNull(), F.col("units"))).alias("promo_units"),
+        F.sum(F.col("normal") * F.col("weeks")).alias("baseline_units"),
+    )
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("skus", "skipped_skus", "sku_weeks")}
+    units = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("promo_units", "baseline_units")}
+    lift = F.when(F.col("baseline_units") > 0, F.lit(100.0) * (F.col("promo_units") - F.col("baseline_units")) / F.col("baseline_units"))
+    return promotions.select("promo_id").join(sums, "promo_id", "left").withColumns(counts | units).withColumn("lift_pct", lift)
+
+
 def applies_to_sku(target_type, target_value, sku_id, category, brand, in_master):
     """Whether a promotion's target covers a SKU (a SKU not in the master matches only 'All')."""
     return (

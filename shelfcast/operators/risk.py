@@ -10,7 +10,7 @@ are SKU-keyed and as large as the catalogue, not the sales history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import clip, safe_ratio
@@ -27,6 +27,7 @@ NO_DEMAND_COVER = 99.0
 COVER_WEEKS = 4.0
 OVERSTOCK_SPAN = 2.0
 UNKNOWN_CATEGORY = "Unknown"
+ALL = "All"  # the choice that keeps every category
 
 RISK_COLUMNS = [
     "sku_id", "stock_on_hand", "reorder_point", "safety_stock", "avg_weekly_demand",
@@ -40,15 +41,19 @@ QUEUE_COLUMNS = [
 ]
 
 
+def _stock_sums() -> list[Column]:
+    """Sums of the stock columns; repeated snapshot rows count as they stand and all-NULL sums read 0."""
+    return [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("stock_on_hand", "reorder_point", "safety_stock")]
+
+
 def inventory_position(inventory: DataFrame) -> DataFrame:
-    """Stock, reorder point and safety stock summed per SKU across stores.
+    """Stock, reorder point and safety stock summed per SKU across stores."""
+    return inventory.groupBy("sku_id").agg(*_stock_sums(), F.count_distinct("store_id").alias("stores"))
 
-    Repeated snapshot rows are summed as they stand; all-NULL sums read 0.
-    """
-    return inventory.groupBy("sku_id").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("stock_on_hand", "reorder_point", "safety_stock")],
-        F.count_distinct("store_id").alias("stores"),
-    )
+
+def store_position(inventory: DataFrame) -> DataFrame:
+    """Stock, reorder point and safety stock per store and SKU."""
+    return inventory.groupBy("store_id", "sku_id").agg(*_stock_sums())
 
 
 def action_expr(stockout, overstock):
@@ -63,19 +68,26 @@ def action_expr(stockout, overstock):
     )
 
 
-def score_risk(position: DataFrame, outlook: DataFrame, sku_master: DataFrame) -> DataFrame:
-    """Risk table: one row per SKU of ``position``.
+def with_stockout_risk(stock: DataFrame) -> DataFrame:
+    """Add ``weeks_cover`` and ``stockout_risk`` from ``stock_on_hand`` and ``avg_weekly_demand``."""
+    return stock.withColumn(
+        "weeks_cover", safe_ratio("stock_on_hand", "avg_weekly_demand", NO_DEMAND_COVER)
+    ).withColumn("stockout_risk", clip(F.lit(1.0) - F.col("weeks_cover") / COVER_WEEKS, 0.0, 1.0))
+
+
+def score_risk(position: DataFrame, outlook: DataFrame, sku_master: DataFrame, keys: tuple[str, ...] = ("sku_id",)) -> DataFrame:
+    """Risk table: one row per SKU of ``position``, or per store and SKU with both as ``keys``.
 
-    ``outlook`` has one row per SKU with avg_weekly_demand and
+    ``outlook`` has one row per key with avg_weekly_demand and
     forecast_6w_units. Missing numbers read 0, a missing category 'Unknown'.
     """
     attrs = sku_master.select("sku_id", "sku_name", "category", "unit_price", "cost_price")
     base = (
-        position.select("sku_id", "stock_on_hand", "reorder_point", "safety_stock")
-        .join(outlook.select("sku_id", "avg_weekly_demand", "forecast_6w_units"), "sku_id", "left")
+        position.select(*keys, "stock_on_hand", "reorder_point", "safety_stock")
+        .join(outlook.select(*keys, "avg_weekly_demand", "forecast_6w_units"), list(keys), "left")
         .join(attrs, "sku_id", "left")
         .select(
-            "sku_id",
+            *keys,
             "stock_on_hand",
             "reorder_point",
             "safety_stock",
@@ -87,11 +99,7 @@ def score_risk(position: DataFrame, outlook: DataFrame, sku_master: DataFrame) -
             F.coalesce(F.col("cost_price"), F.lit(0.0)).alias("cost_price"),
         )
     )
-    scored = base.withColumn(
-        "weeks_cover", safe_ratio("stock_on_hand", "avg_weekly_demand", NO_DEMAND_COVER)
-    ).withColumn(
-        "stockout_risk", clip(F.lit(1.0) - F.col("weeks_cover") / COVER_WEEKS, 0.0, 1.0)
-    ).withColumn(
+    scored = with_stockout_risk(base).withColumn(
         "overstock_ratio",
         F.when(F.col("forecast_6w_units") == 0, F.lit(0.0)).otherwise(
             F.greatest(F.col("stock_on_hand") / F.col("forecast_6w_units") - F.lit(1.0), F.lit(0.0))
@@ -106,7 +114,7 @@ def score_risk(position: DataFrame, outlook: DataFrame, sku_master: DataFrame) -
         "capital_locked",
         F.greatest(F.col("stock_on_hand") - F.col("forecast_6w_units"), F.lit(0.0)) * F.col("cost_price"),
     )
-    return scored.select(*RISK_COLUMNS)
+    return scored.select(*[k for k in keys if k not in RISK_COLUMNS], *RISK_COLUMNS)
 
 
 def prioritised(risk: DataFrame) -> DataFrame:
@@ -114,9 +122,9 @@ def prioritised(risk: DataFrame) -> DataFrame:
     return risk.orderBy(F.desc("stockout_risk"), F.desc("overstock_risk"), F.asc("sku_id"))
 
 
-def by_category(risk: DataFrame, category: str = "All") -> DataFrame:
+def by_category(risk: DataFrame, category: str = ALL) -> DataFrame:
     """Rows of one labelled category (exact text); 'All' keeps every row."""
-    if category == "All":
+    if category == ALL:
         return risk
     return risk.where(F.col("category") == F.lit(category))
 
@@ -161,6 +169,20 @@ def action_counts(risk: DataFrame) -> DataFrame:
     )
 
 
+def category_action_counts(risk: DataFrame) -> DataFrame:
+    """SKUs and money at stake per action for every category choice; 'All' takes every row.
+
+    Sums per category and action are added up for 'All', so the risk table is read
+    once. A category that is itself spelled 'All' has no rows of its own.
+    """
+    money = ("sales_at_risk", "capital_locked")
+    cells = risk.groupBy("category", "action").agg(F.count(F.lit(1)).alias("skus"), *[F.sum(c).alias(c) for c in money])
+    whole = cells.groupBy("action").agg(F.sum("skus").alias("skus"), *[F.sum(c).alias(c) for c in money]).withColumn("category", F.lit(ALL))
+    chart = cells.where(F.col("category") != ALL).unionByName(whole)
+    largest_first = Window.partitionBy("category").orderBy(F.desc("skus"), "action")
+    return chart.select("category", F.row_number().over(largest_first).cast("int").alias("position"), "action", "skus", *money)
+
+
 def category_exposure(risk: DataFrame) -> DataFrame:
     """Risk and money at stake rolled up by labelled category."""
     return risk.groupBy("category").agg(

@@ -102,6 +102,12 @@ def promotion_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo.promotion_weekly_features(i.sku_master, i.promotions, i.bounds)
 
 
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units in promotion weeks against the same SKUs' nearby weeks without promotion, per promotion."""
+    i = RetailInputs(spark, data_dir)
+    return promo.promotion_lift(i.weekly, i.sku_master, i.promotions, i.bounds)
+
+
 def promo_tag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose promotion tag misses the promotion's dates or target."""
     i = RetailInputs(spark, data_dir)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand, model
+from shelfcast.operators import demand, forecast, model, returns
 from shelfcast.operators.demand import bound_columns
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import publish_table
+from shelfcast.session import materialize
 
 
 def weekly_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,13 @@ def weekly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return RetailInputs(spark, data_dir).weekly
 
 
+def net_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units per SKU with each return taken off the week of its original sale, written."""
+    i = RetailInputs(spark, data_dir)
+    lines = materialize(i.clean.select("receipt_id", "sku_id", "date", "quantity"), "sold_and_returned")  # read for sales, returns and lookups
+    return publish_table(spark, data_dir, "net_weekly_demand", returns.net_weekly_demand(lines, i.table("return_links")))
+
+
 def sku_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units and lines per SKU."""
     return RetailInputs(spark, data_dir).volume
@@ -79,6 +87,13 @@ def forecast_horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return RetailInputs(spark, data_dir).ma_totals
 
 
+def forecast_backtest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per category of past moving-average forecasts, for the SKUs that the forest doesn't cover."""
+    i = RetailInputs(spark, data_dir)
+    others = i.skus.join(i.model_skus, "sku_id", "left_anti")
+    return forecast.moving_average_backtest(i.weekly, others, i.sku_master, i.bounds)
+
+
 def _holdout(i: RetailInputs):
     _, last_week = bound_columns(i.bounds)
     cutoff = model.holdout_cutoff(last_week)

@@ -7,11 +7,14 @@ write it (overwriting any earlier run) and return the stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, quality, sales
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import publish_table
+from shelfcast.sources import TABLES, load_csv_extracts, read_table
 
 
 def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,15 @@ def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def csv_extract_load(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
+    """Load the CSV extracts of ``csv_dir`` as the tables of ``data_dir`` and profile every column as loaded.
+
+    Every other job can then run over ``data_dir``.
+    """
+    load_csv_extracts(spark, csv_dir, data_dir)
+    return reduce(DataFrame.unionByName, [quality.table_profile(read_table(spark, data_dir, name), name) for name in TABLES])
+
+
 def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of the lines cleaning drops, with the reason, written as a table."""
     inputs = RetailInputs(spark, data_dir)

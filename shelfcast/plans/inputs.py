@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, demand, forecast, risk
+from shelfcast.operators import cleaning, demand, forecast, risk, stock
 from shelfcast.session import materialize
 from shelfcast.sources import read_table
 
@@ -56,6 +56,11 @@ class RetailInputs:
     def promotions(self) -> DataFrame:
         return self.table("promotions")
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """Stock per store, SKU and snapshot date, the latest snapshot included."""
+        return stock.stock_snapshots(self.table("inventory_history"), self.inventory)
+
     # Clean sales ----------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
@@ -73,6 +78,11 @@ class RetailInputs:
         """
         return materialize(demand.weekly_units(self.clean), "weekly_units")
 
+    @cached_property
+    def store_weekly(self) -> DataFrame:
+        """Weekly sums per store and SKU, materialised once; lines without a store are in them too."""
+        return materialize(demand.weekly_units(self.clean, ("store_id", "sku_id")), "store_weekly_units")
+
     @cached_property
     def bounds(self) -> DataFrame:
         return demand.week_bounds(self.weekly)
@@ -128,6 +138,20 @@ class RetailInputs:
     def position(self) -> DataFrame:
         return risk.inventory_position(self.inventory)
 
+    @cached_property
+    def store_risk(self) -> DataFrame:
+        """Risk per store and SKU, each pair judged by its own sales; pairs of SKUs missing from the master have no outlook."""
+        keys = ("store_id", "sku_id")
+        position = risk.store_position(self.inventory)
+        pairs = position.select(*keys).join(self.skus, "sku_id", "left_semi")
+        history = demand.history_state(self.store_weekly, pairs, demand.week_bounds(self.store_weekly), keys=keys)
+        outlook = history.select(
+            *keys,
+            demand.recent_demand_expr(F.col("history")).alias("avg_weekly_demand"),
+            forecast.moving_average_total_expr(F.col("history")).alias("forecast_6w_units"),
+        )
+        return risk.score_risk(position, outlook, self.sku_master, keys)
+
     @cached_property
     def risk_baseline(self) -> DataFrame:
         return risk.score_risk(self.position, self.demand_outlook, self.sku_master)

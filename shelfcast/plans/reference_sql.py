@@ -9,7 +9,7 @@ implementation, and only runs on test-sized data.
 from __future__ import annotations
 
 # White space stripped around text before parsing, and the accepted shapes.
-_EDGE = r"'^[ \t\r\n\f]+|[ \t\r\n\f]+$'"
+_EDGE = r"'^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$'"
 _ISO_DATE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 _PLAIN_DECIMAL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
 
@@ -267,14 +267,13 @@ SELECT d.store_id, sum(d.copies) AS rows, sum(d.copies) - count(*) AS repeated_r
 FROM d GROUP BY d.store_id"""
 
 SKU_MASTER_QUALITY_SQL = """WITH spellings AS (
-  SELECT DISTINCT trim(category, ' \t\r\n\f') AS spelling FROM sku_master WHERE category IS NOT NULL),
-clash AS (
-  SELECT spelling, count(*) OVER (PARTITION BY lower(spelling)) > 1 AS case_clash FROM spellings),
+  SELECT trim(category, ' \t\r\n\f\v') AS spelling, count(*) AS n FROM sku_master WHERE category IS NOT NULL GROUP BY 1),
+canonical AS (
+  SELECT lower(spelling) AS folded, first(spelling ORDER BY n DESC, spelling) AS canonical FROM spellings GROUP BY 1),
 flags AS (
-  SELECT m.*, coalesce(c.case_clash, false) AS case_clash
-  FROM sku_master m LEFT JOIN clash c ON c.spelling = trim(m.category, ' \t\r\n\f'))
+  SELECT m.*, c.canonical FROM sku_master m LEFT JOIN canonical c ON c.folded = lower(trim(m.category, ' \t\r\n\f\v')))
 SELECT 'null_category' AS "check", count(*) FILTER (WHERE category IS NULL) AS skus FROM flags
-UNION ALL SELECT 'category_not_canonical', count(*) FILTER (WHERE category IS NOT NULL AND (category <> trim(category, ' \t\r\n\f') OR case_clash)) FROM flags
+UNION ALL SELECT 'category_not_canonical', count(*) FILTER (WHERE category <> canonical) FROM flags
 UNION ALL SELECT 'null_subcategory', count(*) FILTER (WHERE subcategory IS NULL) FROM flags
 UNION ALL SELECT 'null_unit_price', count(*) FILTER (WHERE unit_price IS NULL) FROM flags
 UNION ALL SELECT 'null_cost_price', count(*) FILTER (WHERE cost_price IS NULL) FROM flags
@@ -303,7 +302,7 @@ FROM s LEFT JOIN m ON m.ms = s.ms"""
 
 CHANNEL_MIX_SQL = _with(
     *CLEAN_CTES,
-    """g AS (SELECT strftime(date, '%Y-%m') AS month, lower(trim(channel, ' \t\r\n\f')) AS channel,
+    """g AS (SELECT strftime(date, '%Y-%m') AS month, lower(trim(channel, ' \t\r\n\f\v')) AS channel,
        CAST(coalesce(sum(total_value), 0) AS DECIMAL(18,2)) AS revenue,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) AS lines,
        count(DISTINCT receipt_id) AS receipts
@@ -580,6 +579,171 @@ SKU_WEEKLY_HISTORY_SQL = _with(
 ) + "SELECT s.week, coalesce(w.units, 0.0) AS units FROM s LEFT JOIN w ON w.week = s.week"
 
 
+# ---------------------------------------------------------------- stores and stock
+
+_RISK_FORMULAS = RISK_CTES[-3:]
+
+STORE_RISK_CTES = WEEKLY_CTES + [
+    """store_weekly AS (
+  SELECT store_id, sku_id, """ + _week_ending("date") + """ AS week, sum(quantity) AS units
+  FROM clean WHERE store_id IS NOT NULL AND sku_id IS NOT NULL GROUP BY ALL)""",
+    """last_weeks AS (
+  SELECT CAST(unnest(generate_series(greatest(first_week, last_week - 49), last_week, INTERVAL 7 DAY)) AS DATE) AS week FROM bounds)""",
+    """store_stock AS (
+  SELECT store_id, sku_id, CAST(coalesce(sum(stock_on_hand), 0) AS BIGINT) AS stock_on_hand,
+         CAST(coalesce(sum(reorder_point), 0) AS BIGINT) AS reorder_point, CAST(coalesce(sum(safety_stock), 0) AS BIGINT) AS safety_stock
+  FROM inventory_snapshot GROUP BY store_id, sku_id)""",
+    """store_ma0 AS (
+  SELECT p.store_id, p.sku_id, list(CAST(coalesce(w.units, 0) AS DOUBLE) ORDER BY l.week) AS h
+  FROM store_stock p JOIN sku_master m ON m.sku_id = p.sku_id CROSS JOIN last_weeks l
+  LEFT JOIN store_weekly w ON w.store_id = p.store_id AND w.sku_id = p.sku_id AND w.week = l.week
+  GROUP BY p.store_id, p.sku_id)""",
+] + [
+    f"store_ma{k} AS (SELECT store_id, sku_id, list_append(h, greatest(0.0, list_avg(h[-4:]))) AS h FROM store_ma{k - 1})"
+    for k in range(1, 7)
+] + [
+    """risk_base AS (
+  SELECT p.*, coalesce(list_avg(a.h), 0.0) AS avg_weekly_demand, coalesce(list_sum(f.h[-6:]), 0.0) AS forecast_6w_units,
+         m.sku_name, coalesce(m.category, 'Unknown') AS category,
+         coalesce(m.unit_price, 0.0) AS unit_price, coalesce(m.cost_price, 0.0) AS cost_price
+  FROM store_stock p
+  LEFT JOIN store_ma0 a ON a.store_id = p.store_id AND a.sku_id = p.sku_id
+  LEFT JOIN store_ma6 f ON f.store_id = p.store_id AND f.sku_id = p.sku_id
+  LEFT JOIN sku_master m ON m.sku_id = p.sku_id)""",
+    *_RISK_FORMULAS[:2],
+    _RISK_FORMULAS[2].replace("risk AS (\n  SELECT sku_id", "store_risk AS (\n  SELECT store_id, sku_id"),
+]
+
+STORE_RISK_SCORES_SQL = _with(*STORE_RISK_CTES) + """SELECT store_id, sku_id, sku_name, category, stock_on_hand, reorder_point, safety_stock,
+       avg_weekly_demand, forecast_6w_units, unit_price, cost_price, weeks_cover, stockout_risk, overstock_ratio, overstock_risk,
+       action, sales_at_risk, capital_locked
+FROM store_risk"""
+
+# Every unit is a row here: the n-th needed unit of a SKU meets the n-th spare one.
+REPLENISHMENT_PLAN_SQL = _with(
+    *STORE_RISK_CTES,
+    """needed AS (
+  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY stockout_risk DESC, store_id) AS n FROM (
+    SELECT sku_id, store_id, stockout_risk, cost_price, unnest(range(CAST(ceil(4 * avg_weekly_demand - stock_on_hand) AS BIGINT)))
+    FROM store_risk WHERE action = 'Reorder Now' AND 4 * avg_weekly_demand - stock_on_hand > 0))""",
+    """spare AS (
+  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY units DESC, store_id) AS n FROM (
+    SELECT sku_id, store_id, floor(stock_on_hand - forecast_6w_units) AS units,
+           unnest(range(CAST(floor(stock_on_hand - forecast_6w_units) AS BIGINT)))
+    FROM store_risk WHERE action = 'Markdown / Clear' AND stock_on_hand - forecast_6w_units >= 1))""",
+) + """SELECT n.sku_id, n.store_id AS to_store, s.store_id AS from_store, count(*) AS units,
+       CASE WHEN s.store_id IS NULL THEN count(*) * max(n.cost_price) ELSE 0.0 END AS purchase_cost
+FROM needed n LEFT JOIN spare s ON s.sku_id = n.sku_id AND s.n = n.n
+GROUP BY n.sku_id, n.store_id, s.store_id"""
+
+SNAPSHOT_CTES = CLEAN_CTES + [
+    """snapshots AS (
+  SELECT store_id, sku_id, snapshot_date AS date, CAST(sum(stock_on_hand) AS BIGINT) AS stock
+  FROM (SELECT store_id, sku_id, snapshot_date, stock_on_hand FROM inventory_history
+        UNION SELECT store_id, sku_id, snapshot_date, stock_on_hand FROM inventory_snapshot)
+  WHERE stock_on_hand IS NOT NULL GROUP BY ALL)""",
+]
+
+STOCK_LEDGER_SQL = _with(
+    *SNAPSHOT_CTES,
+    """periods AS (
+  SELECT store_id, sku_id, lag(date) OVER w AS opening_date, date AS closing_date, lag(stock) OVER w AS opening_stock, stock AS closing_stock
+  FROM snapshots WINDOW w AS (PARTITION BY store_id, sku_id ORDER BY date))""",
+    """ledger AS (
+  SELECT p.store_id, p.sku_id, opening_date, closing_date, opening_stock, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_sold, closing_stock
+  FROM periods p LEFT JOIN clean c
+    ON c.store_id = p.store_id AND c.sku_id = p.sku_id AND c.date > p.opening_date AND c.date <= p.closing_date
+  WHERE opening_date IS NOT NULL GROUP BY ALL)""",
+) + """SELECT store_id, sku_id, opening_date, closing_date, opening_stock, units_sold, closing_stock - opening_stock + units_sold AS other_change,
+       closing_stock, CASE WHEN units_sold + closing_stock > 0 THEN units_sold / (units_sold + closing_stock) END AS sell_through
+FROM ledger"""
+
+STOCKOUT_RISK_BACKTEST_SQL = _with(
+    *SNAPSHOT_CTES,
+    """demand AS (
+  SELECT s.store_id, s.sku_id, s.date, s.stock, coalesce(sum(c.quantity), 0) / 8.0 AS weekly
+  FROM snapshots s LEFT JOIN clean c
+    ON c.store_id = s.store_id AND c.sku_id = s.sku_id AND c.date > s.date - 56 AND c.date <= s.date
+  WHERE s.stock > 0 AND s.date <= (SELECT max(date) FROM snapshots) - 28 GROUP BY ALL)""",
+    """outcomes AS (
+  SELECT d.store_id, d.sku_id, d.date, 1 - CASE WHEN weekly = 0 THEN 99.0 ELSE d.stock / weekly END / 4 >= 0.5 AS flagged, min(l.stock) <= 0 AS ran_out
+  FROM demand d JOIN snapshots l ON l.store_id = d.store_id AND l.sku_id = d.sku_id AND l.date > d.date AND l.date <= d.date + 28
+  GROUP BY d.store_id, d.sku_id, d.date, flagged)""",
+) + """SELECT date AS snapshot_date, flagged, count(*) AS scored, count(*) FILTER (WHERE ran_out) AS ran_out,
+       count(*) FILTER (WHERE ran_out) / count(*) AS ran_out_share
+FROM outcomes GROUP BY date, flagged"""
+
+NET_WEEKLY_DEMAND_SQL = _with(
+    *CLEAN_CTES,
+    "lines AS (SELECT * FROM clean WHERE sku_id IS NOT NULL AND quantity IS NOT NULL)",
+    """links AS (
+  SELECT return_receipt_id, sku_id, min(sale_receipt_id) AS sale_receipt_id FROM return_links
+  WHERE sale_receipt_id IS NOT NULL GROUP BY ALL)""",
+    """resolved AS (
+  SELECT l.sku_id, l.quantity, l.date, coalesce(CASE WHEN l.quantity < 0 THEN (
+           SELECT min(s.date) FROM links k JOIN lines s ON s.receipt_id = k.sale_receipt_id AND s.sku_id = k.sku_id AND s.quantity > 0
+           WHERE k.return_receipt_id = l.receipt_id AND k.sku_id = l.sku_id) END, l.date) AS counted
+  FROM lines l)""",
+    f"dated AS (SELECT sku_id, quantity, {_week_ending('date')} AS own_week, {_week_ending('counted')} AS week_ending FROM resolved)",
+) + """SELECT sku_id, week_ending, CAST(coalesce(sum(quantity) FILTER (WHERE quantity >= 0), 0) AS BIGINT) AS sold_units,
+       CAST(coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned_units,
+       CAST(coalesce(-sum(quantity) FILTER (WHERE quantity < 0 AND own_week <> week_ending), 0) AS BIGINT) AS moved_units,
+       CAST(sum(quantity) AS BIGINT) AS net_units
+FROM dated GROUP BY sku_id, week_ending"""
+
+PROMOTION_LIFT_SQL = _with(
+    *PANEL_CTES,
+    f"""active AS (
+  SELECT s.sku_id, s.date, s.quantity, p.promo_id
+  FROM (SELECT d.*, m.brand FROM panel d JOIN sku_master m ON m.sku_id = d.sku_id) s JOIN promotions p
+    ON p.start_date <= s.date AND p.end_date >= s.date - 6 AND p.start_date <= p.end_date AND {_APPLIES})""",
+    "free AS (SELECT sku_id, date, quantity FROM panel ANTI JOIN active USING (sku_id, date))",
+    """promoted AS (
+  SELECT promo_id, sku_id, count(*) AS weeks, sum(quantity) AS units, min(date) AS first_week, max(date) AS last_week
+  FROM active GROUP BY promo_id, sku_id)""",
+    """compared AS (
+  SELECT p.promo_id, p.sku_id, p.weeks, p.units, avg(f.quantity) AS normal
+  FROM promoted p LEFT JOIN free f ON f.sku_id = p.sku_id
+    AND ((f.date < p.first_week AND f.date >= p.first_week - 28) OR (f.date > p.last_week AND f.date <= p.last_week + 28))
+  GROUP BY ALL)""",
+    """sums AS (
+  SELECT p.promo_id, count(c.normal) AS skus, count(c.sku_id) - count(c.normal) AS skipped_skus,
+         CAST(coalesce(sum(c.weeks) FILTER (WHERE normal IS NOT NULL), 0) AS BIGINT) AS sku_weeks,
+         coalesce(sum(c.units) FILTER (WHERE normal IS NOT NULL), 0.0) AS promo_units, coalesce(sum(normal * weeks), 0.0) AS baseline_units
+  FROM promotions p LEFT JOIN compared c ON c.promo_id = p.promo_id GROUP BY p.promo_id)""",
+) + """SELECT *, CASE WHEN baseline_units > 0 THEN 100.0 * (promo_units - baseline_units) / baseline_units END AS lift_pct FROM sums"""
+
+FORECAST_BACKTEST_BY_CATEGORY_SQL = _with(
+    *MODEL_SKU_CTES,
+    """origins AS (
+  SELECT o.origin, b.last_week - 56 * o.origin AS cutoff
+  FROM (SELECT CAST(unnest(range(1, 5)) AS INTEGER) AS origin) o, bounds b WHERE b.last_week - 56 * o.origin > b.first_week)""",
+    """back0 AS (
+  SELECT o.origin, o.cutoff, p.sku_id, list(p.quantity ORDER BY p.date) AS h
+  FROM panel p ANTI JOIN model_skus USING (sku_id) JOIN origins o ON p.date < o.cutoff AND p.date >= o.cutoff - 56
+  GROUP BY ALL)""",
+    *[f"back{k} AS (SELECT origin, cutoff, sku_id, list_append(h, greatest(0.0, list_avg(h[-4:]))) AS h FROM back{k - 1})" for k in range(1, 7)],
+    """predicted AS (
+  SELECT f.origin, f.cutoff, coalesce(a.category, 'Unknown') AS category, a.sku_id, a.date, a.quantity AS y, f.h[len(f.h) - 5 + (a.date - f.cutoff) // 7] AS p
+  FROM back6 f JOIN panel a ON a.sku_id = f.sku_id AND a.date >= f.cutoff AND a.date <= f.cutoff + 35)""",
+    f"""by_sku AS (
+  SELECT origin, cutoff, category, count(DISTINCT sku_id) AS skus, count(*) AS rows, sum(y) AS actual_units, sum(p) AS forecast_units,
+         {_wape('y', 'p')} AS sku_wape
+  FROM predicted GROUP BY ALL)""",
+    f"""by_week AS (
+  SELECT origin, category, {_wape('y', 'p')} AS category_wape
+  FROM (SELECT origin, category, date, sum(y) AS y, sum(p) AS p FROM predicted GROUP BY ALL) GROUP BY origin, category)""",
+) + """SELECT CAST(origin AS INTEGER) AS origin, cutoff, category, skus, rows, actual_units, forecast_units, sku_wape, category_wape
+FROM by_sku JOIN by_week USING (origin, category)"""
+
+PLANNER_CATEGORY_ACTIONS_SQL = _with(
+    *RISK_CTES,
+    "chart AS (SELECT category, action, sales_at_risk, capital_locked FROM risk WHERE category <> 'All' UNION ALL SELECT 'All', action, sales_at_risk, capital_locked FROM risk)",
+) + """SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, action) AS INTEGER) AS position, action,
+       count(*) AS skus, sum(sales_at_risk) AS sales_at_risk, sum(capital_locked) AS capital_locked
+FROM chart GROUP BY category, action"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
     return {
@@ -635,4 +799,12 @@ def reference_sql() -> dict[str, str]:
         "forecast_by_category": FORECAST_BY_CATEGORY_SQL,
         "forecast_sku_choices": FORECAST_SKU_CHOICES_SQL,
         "sku_weekly_history": SKU_WEEKLY_HISTORY_SQL,
+        "store_risk_scores": STORE_RISK_SCORES_SQL,
+        "replenishment_plan": REPLENISHMENT_PLAN_SQL,
+        "stock_ledger": STOCK_LEDGER_SQL,
+        "stockout_risk_backtest": STOCKOUT_RISK_BACKTEST_SQL,
+        "net_weekly_demand": NET_WEEKLY_DEMAND_SQL,
+        "promotion_lift": PROMOTION_LIFT_SQL,
+        "forecast_backtest_by_category": FORECAST_BACKTEST_BY_CATEGORY_SQL,
+        "planner_category_actions": PLANNER_CATEGORY_ACTIONS_SQL,
     }

@@ -1,5 +1,8 @@
 """Inventory risk jobs and the planner's risk views, on the moving-average forecast.
 
+The views read the stored risk table and build it only when it is missing or
+older than the extracts.
+
 Each function takes a Spark session and the folder holding the extracts (and,
 for views, a category or SKU) and returns the result as a DataFrame.
 """
@@ -10,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import risk
+from shelfcast.operators.risk import ALL
 from shelfcast.plans.inputs import RetailInputs
-from shelfcast.plans.publish import publish_table
+from shelfcast.plans.publish import is_current, output_path, publish_table
+from shelfcast.sources import read_result
 
-ALL = "All"
+BASELINE = "risk_scores_baseline"
 
 
 def inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,34 +30,46 @@ def inventory_risk_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, action and money at stake per stocked SKU on the moving-average forecast, written."""
     i = RetailInputs(spark, data_dir)
     return publish_table(
-        spark, data_dir, "risk_scores_baseline", i.risk_baseline,
+        spark, data_dir, BASELINE, i.risk_baseline,
         sort=[F.desc("stockout_risk"), F.desc("overstock_risk"), F.asc("sku_id")],
     )
 
 
+def stored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored baseline risk table, rebuilt first when there is none or the extracts have changed since."""
+    if is_current(spark, data_dir, BASELINE):
+        return read_result(spark, output_path(spark, data_dir, BASELINE))
+    return inventory_risk_baseline(spark, data_dir)
+
+
+def planner_category_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action chart for every category choice, served from the stored risk table."""
+    return risk.category_action_counts(stored_risk(spark, data_dir))
+
+
 def action_queue(spark: SparkSession, data_dir: str, category: str = ALL) -> DataFrame:
     """The 100 SKUs needing action first, optionally within one category."""
-    return risk.action_queue(RetailInputs(spark, data_dir).risk_baseline, category)
+    return risk.action_queue(stored_risk(spark, data_dir), category)
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs per action and money at stake from the baseline risk table."""
-    return risk.risk_kpis(RetailInputs(spark, data_dir).risk_baseline)
+    return risk.risk_kpis(stored_risk(spark, data_dir))
 
 
-def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SKUs per action, largest first."""
-    return risk.action_counts(RetailInputs(spark, data_dir).risk_baseline)
+def action_counts(spark: SparkSession, data_dir: str, category: str = ALL) -> DataFrame:
+    """SKUs per action, largest first, optionally within one category."""
+    return risk.action_counts(risk.by_category(stored_risk(spark, data_dir), category))
 
 
 def category_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk and money at stake per labelled category."""
-    return risk.category_exposure(RetailInputs(spark, data_dir).risk_baseline)
+    return risk.category_exposure(stored_risk(spark, data_dir))
 
 
 def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """'All', then each labelled category of the risk table."""
-    return risk.category_options(RetailInputs(spark, data_dir).risk_baseline)
+    return risk.category_options(stored_risk(spark, data_dir))
 
 
 def unscored_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +89,7 @@ def forecast_by_category(spark: SparkSession, data_dir: str, category: str = ALL
     i = RetailInputs(spark, data_dir)
     if category == ALL:
         return i.ma_forecast
-    members = risk.by_category(i.risk_baseline, category).select("sku_id")
+    members = risk.by_category(stored_risk(spark, data_dir), category).select("sku_id")
     return i.ma_forecast.join(members, "sku_id", "left_semi")
 
 

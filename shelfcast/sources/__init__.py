@@ -4,9 +4,9 @@ from shelfcast.sources.tables import (
     SCHEMAS,
     TABLES,
     extract_version,
-    read_csv_extract,
     read_table,
 )
+from shelfcast.sources.csv_extracts import load_csv_extracts, read_csv_extract
 from shelfcast.sources.outputs import (
     read_record,
     read_result,
@@ -19,6 +19,7 @@ __all__ = [
     "SCHEMAS",
     "TABLES",
     "extract_version",
+    "load_csv_extracts",
     "read_csv_extract",
     "read_record",
     "read_result",

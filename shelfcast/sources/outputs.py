@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+# Quotes are doubled inside quoted text; nothing between two commas is null, "" is empty text.
+CSV_FORMAT = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+# Stands for a missing field while a CSV file is read, so that it differs from empty text.
+MISSING = "\ue000"
+
 
 def write_table(
     df: DataFrame,
@@ -29,7 +37,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_FORMAT).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -40,7 +48,7 @@ def read_result(spark: SparkSession, path: str, schema: StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_FORMAT, multiLine=True, nullValue=MISSING, emptyValue="").csv(path)
     return reader.format(fmt).load(path)
 
 

@@ -1,7 +1,7 @@
-"""Declared schemas of the six retail extracts and their readers.
+"""Declared schemas of the retail extracts and their reader.
 
-Extracts arrive either as Parquet (one folder or file per table) or as headered
-CSV. Schemas are declared, never inferred, so a type drift in an upstream file
+Jobs read Parquet, one folder or file per table; ``csv_extracts`` makes it from
+CSV files. Schemas are declared, never inferred, so a type drift in an upstream file
 shows up as NULLs in the cleaning reports instead of a silently different job.
 """
 
@@ -53,9 +53,12 @@ SCHEMAS: dict[str, StructType] = {
         ("promo_id", _S), ("promo_name", _S), ("start_date", _D), ("end_date", _D),
         ("discount_pct", _F), ("promo_type", _S), ("target_type", _S), ("target_value", _S),
     ),
+    "inventory_history": _schema(("store_id", _S), ("sku_id", _S), ("stock_on_hand", _L), ("snapshot_date", _D)),
+    "return_links": _schema(("return_receipt_id", _L), ("sku_id", _S), ("sale_receipt_id", _L)),
 }
 
-TABLES = tuple(SCHEMAS)
+# The extracts of every nightly run; the other tables serve single jobs.
+TABLES = ("receipt_lines", "sku_master", "inventory_snapshot", "customer_master", "store_master", "promotions")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,20 +81,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def extract_version(spark: SparkSession, data_dir: str) -> str:
     """Changes whenever a file of an extract is added, removed or replaced; reads no file's content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(data_dir, n) for n in SCHEMAS])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(data_dir, n) for n in TABLES])
     found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
     return f"{found[0]}-{found[1]}"
-
-
-def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV extract with the declared schema of ``name``.
-
-    Text columns stay text; malformed numbers in typed columns become NULL
-    (PERMISSIVE mode) so that cleaning can count and quarantine them.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(SCHEMAS[name])
-        .csv(path)
-    )

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from shelfcast.sources import TABLES
+from shelfcast.sources import SCHEMAS
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run reference SQL over the extracts of ``data_dir`` (one view per table)."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.operators import cleaning
 
-from tests.rows import raw_frame, raw_line
+from tests.rows import raw_frame, raw_line, sku_frame
 
 
 def test_dedupe_before_promo_fill(spark):
@@ -77,3 +77,16 @@ def test_profile_of_an_empty_extract_has_every_column(spark, tiny_dir):
     assert [tuple(r) for r in found] == [(c, 0, 0, 0, 0, 0) for c in cleaning.RAW_COLUMNS]
     rows = raw.count()
     assert {r["rows"] for r in cleaning.column_profile(raw).collect()} == {rows}
+
+
+@pytest.mark.parametrize("categories, expected", [
+    (["Dairy", "Dairy", "Dairy", "dairy", " Dairy "], 2),
+    (["Dairy", "dairy", "DAIRY", None], 2),  # a tie: 'DAIRY' comes first by code point
+    (["tea\v", "tea"], 1),
+    ([None, None], 0),
+])
+def test_category_spellings(spark, categories, expected):
+    from shelfcast.operators.quality import sku_master_quality
+
+    master = sku_frame(spark, [(f"S{i}", c, 2.0, 1.0) for i, c in enumerate(categories)])
+    assert {r.check: r.skus for r in sku_master_quality(master).collect()}["category_not_canonical"] == expected

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import analytics, dashboard, demand, ingest, risk
+from shelfcast.plans import analytics, dashboard, demand, ingest, risk, stock
 from shelfcast.plans.reference_sql import reference_sql
 
 from tests.compare import assert_same_rows
 
-_MODULES = (ingest, analytics, demand, risk, dashboard)
+_MODULES = (ingest, analytics, demand, risk, dashboard, stock)
 
 
 def job(name: str):
