@@ -26,6 +26,7 @@ from shelfcast.functions import (
     parse_whole_number,
     strip_space,
 )
+from shelfcast.session import materialize
 
 NO_PROMO = "NO_PROMO"
 
@@ -104,16 +105,15 @@ def rejected_sales_lines(raw: DataFrame) -> DataFrame:
     return rejected_projection(with_parsed_fields(dedupe_and_fill(raw)))
 
 
-def split_sales_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_sales_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean and rejected lines from a single dedupe of the extract.
 
-    Returns (clean, rejected, parsed). ``parsed`` is persisted (memory and
-    disk) so that writing both outputs shuffles the extract once; the caller
-    unpersists it when both are written. A lost cached block is recomputed from
-    the scan.
+    The parsed lines are written once to the shared checkpoint folder, so that
+    both outputs read them from there and a lost executor costs no second
+    shuffle of the extract.
     """
-    parsed = with_parsed_fields(dedupe_and_fill(raw)).persist()
-    return clean_projection(parsed), rejected_projection(parsed), parsed
+    parsed = materialize(with_parsed_fields(dedupe_and_fill(raw)), "parsed_sales_lines")
+    return clean_projection(parsed), rejected_projection(parsed)
 
 
 def invalid_sale_dates(raw: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, St
 from shelfcast.operators import demand, sales
 from shelfcast.operators.demand import bound_columns
 from shelfcast.plans import modeling
+from shelfcast.plans.ingest import stored_inputs
 from shelfcast.plans.inputs import RetailInputs
-from shelfcast.plans.publish import output_path
+from shelfcast.plans.publish import is_current, output_path
 from shelfcast.sources import read_record, read_result
-from shelfcast.sources.outputs import output_exists
 
 TIMELINE_WEEKS = 20
 
@@ -36,10 +36,10 @@ def sku_weekly_history(spark: SparkSession, data_dir: str, sku_id: str | None =
 
 def demand_timeline(spark: SparkSession, data_dir: str, sku_id: str | None = None) -> DataFrame:
     """One SKU's weekly history followed by its six published forecast weeks."""
-    i = RetailInputs(spark, data_dir)
+    i = stored_inputs(spark, data_dir)
     key = F.lit(sku_id) if sku_id is not None else _best_seller(i)
     history = sales.sku_weekly_history(i.clean, key).select(F.lit("history").alias("series"), "week", "units")
-    fc = modeling.published_forecast(spark, data_dir)
+    fc = modeling.published_forecast(i)
     future = fc.where(F.col("sku_id") == key).select(
         F.lit("forecast").alias("series"), F.col("forecast_week").alias("week"), F.col("forecast_units").alias("units")
     )
@@ -49,13 +49,13 @@ def demand_timeline(spark: SparkSession, data_dir: str, sku_id: str | None = Non
 
 def top_sku_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-selling master SKU's last 20 panel weeks beside its six forecast weeks."""
-    i = RetailInputs(spark, data_dir)
+    i = stored_inputs(spark, data_dir)
     key = modeling.top_model_sku(i)
     _, last_week = bound_columns(i.bounds)
     actual = i.model_panel.where(
         (F.col("sku_id") == key) & (F.col("date") > F.date_sub(last_week, 7 * TIMELINE_WEEKS))
     ).select("sku_id", F.lit("actual").alias("series"), F.col("date").alias("week"), F.col("quantity").alias("units"))
-    fc = modeling.published_forecast(spark, data_dir)
+    fc = modeling.published_forecast(i)
     future = fc.where(F.col("sku_id") == key).select(
         "sku_id", F.lit("forecast").alias("series"), F.col("forecast_week").alias("week"), F.col("forecast_units").alias("units")
     )
@@ -79,13 +79,13 @@ def results_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's load of the published outputs, as one row of tiles.
 
     Reads the summary and metrics records (absent numeric fields read as 0)
-    and counts the stored risk and forecast rows. Outputs missing from storage
-    are produced first.
+    and counts the stored risk and forecast rows. Outputs that are missing or older
+    than the extracts are produced first.
     """
     paths = {name: output_path(spark, data_dir, name) for name in ("summary", "metrics", "risk_scores", "forecast")}
-    if not output_exists(spark, paths["summary"]):
+    if not all(is_current(spark, data_dir, name) for name in ("forecast", "risk_scores", "summary")):
         modeling.run_summary(spark, data_dir)
-    if not output_exists(spark, paths["metrics"]):
+    if not is_current(spark, data_dir, "metrics"):
         modeling.evaluate_demand_model(spark, data_dir)
     summary = read_record(spark, paths["summary"], SUMMARY_SCHEMA)
     metrics = read_record(spark, paths["metrics"], METRICS_SCHEMA)

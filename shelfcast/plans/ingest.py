@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, quality, sales
 from shelfcast.plans.inputs import RetailInputs
-from shelfcast.plans.publish import publish_table
-from shelfcast.sources import TABLES, load_csv_extracts, read_table
+from shelfcast.plans.publish import is_current, output_path, publish_table
+from shelfcast.sources import TABLES, load_csv_extracts, read_result, read_table
 
 
 def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,19 @@ def clean_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     written as tables and the clean table is returned as stored.
     """
     inputs = RetailInputs(spark, data_dir)
-    clean, rejected, parsed = cleaning.split_sales_lines(inputs.raw)
-    try:
-        stored = publish_table(spark, data_dir, "clean_sales_lines", clean)
-        publish_table(spark, data_dir, "rejected_sales_lines", rejected)
-    finally:
-        parsed.unpersist()
-    return stored
+    clean, rejected = cleaning.split_sales_lines(inputs.raw)
+    publish_table(spark, data_dir, "rejected_sales_lines", rejected)
+    return publish_table(spark, data_dir, "clean_sales_lines", clean)
+
+
+def stored_inputs(spark: SparkSession, data_dir: str) -> RetailInputs:
+    """Inputs over the stored clean table, cleaned first when there is none or the extracts have changed since.
+
+    For jobs that need the lines more than once: they share one cleaning.
+    """
+    if is_current(spark, data_dir, "clean_sales_lines"):
+        return RetailInputs(spark, data_dir, clean=read_result(spark, output_path(spark, data_dir, "clean_sales_lines")))
+    return RetailInputs(spark, data_dir, clean=clean_sales_lines(spark, data_dir))
 
 
 def csv_extract_load(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:

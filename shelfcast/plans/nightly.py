@@ -15,12 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, forecast, model, risk, sales
-from shelfcast.operators.demand import bound_columns
-from shelfcast.plans import modeling
+from shelfcast.operators import sales
+from shelfcast.plans import ingest, modeling
 from shelfcast.plans.inputs import RetailInputs
-from shelfcast.plans.publish import output_path
-from shelfcast.sources import extract_version, read_result, write_record, write_table
+from shelfcast.plans.publish import output_path, publish_record, publish_table
+from shelfcast.sources import extract_version, read_result
 from shelfcast.sources.outputs import output_exists
 
 
@@ -47,7 +46,6 @@ def nightly_build(spark: SparkSession, data_dir: str, run_id: str | None = None)
     if run_id is None:
         today = datetime.datetime.now(datetime.timezone.utc).date().isoformat()
         run_id = f"{today}-{spark.sparkContext.applicationId}-{extract_version(spark, data_dir)}"
-    i = RetailInputs(spark, data_dir)
     out = {name: output_path(spark, data_dir, name) for name in (
         "clean_sales_lines", "rejected_sales_lines", "merged_sales", "weekly_demand",
         "metrics", "forecast", "risk_scores", "summary",
@@ -60,48 +58,16 @@ def nightly_build(spark: SparkSession, data_dir: str, run_id: str | None = None)
         for name in names:
             _mark(spark, data_dir, run_id, name)
 
-    def clean_stage() -> None:
-        clean, rejected, parsed = cleaning.split_sales_lines(i.raw)
-        try:
-            write_table(clean, out["clean_sales_lines"])
-            write_table(rejected, out["rejected_sales_lines"])
-        finally:
-            parsed.unpersist()
-
-    stage(["clean_sales_lines", "rejected_sales_lines"], clean_stage)
-    # Later stages read the stored clean table, not the extract.
-    clean = read_result(spark, out["clean_sales_lines"])
-    i = RetailInputs(spark, data_dir, clean=clean)
-
-    stage(["merged_sales"], lambda: write_table(
-        sales.enrich_sales_lines(clean, i.sku_master, i.store_master, i.customer_master), out["merged_sales"]
-    ))
-    stage(["weekly_demand"], lambda: write_table(
-        i.panel().sortWithinPartitions("sku_id", "date"), out["weekly_demand"]
-    ))
-
-    def model_stage() -> None:
-        forest = modeling.fitted_forest(spark, data_dir)
-        _, last_week = bound_columns(i.bounds)
-        _, test = model.split_rows(i.model_panel, model.holdout_cutoff(last_week))
-        write_record(model.model_metrics(model.score(forest, test)), out["metrics"])
-
-    stage(["metrics"], model_stage)
-    stage(["forecast"], lambda: write_table(modeling.hybrid_forecast(spark, data_dir), out["forecast"]))
-
-    def risk_stage() -> None:
-        totals = forecast.horizon_totals(read_result(spark, out["forecast"]))
-        scored = risk.score_risk(i.position, i.recent.join(totals, "sku_id", "left"), i.sku_master)
-        write_table(risk.prioritised(scored), out["risk_scores"])
-
-    stage(["risk_scores"], risk_stage)
-
-    def summary_stage() -> None:
-        kpis = risk.risk_kpis(read_result(spark, out["risk_scores"]))
-        record = sales.sales_kpis(clean).select("*", *[kpis.select(c).scalar().alias(c) for c in kpis.columns])
-        write_record(record, out["summary"])
-
-    stage(["summary"], summary_stage)
+    stage(["clean_sales_lines", "rejected_sales_lines"], lambda: ingest.clean_sales_lines(spark, data_dir))
+    # Later stages read the stored clean table, not the extract, and share what they derive from it.
+    i = RetailInputs(spark, data_dir, clean=read_result(spark, out["clean_sales_lines"]))
+    stage(["merged_sales"], lambda: publish_table(
+        spark, data_dir, "merged_sales", sales.enrich_sales_lines(i.clean, i.sku_master, i.store_master, i.customer_master)))
+    stage(["weekly_demand"], lambda: publish_table(spark, data_dir, "weekly_demand", i.panel().sortWithinPartitions("sku_id", "date")))
+    stage(["metrics"], lambda: publish_record(spark, data_dir, "metrics", modeling.metrics(i)))
+    stage(["forecast"], lambda: publish_table(spark, data_dir, "forecast", modeling.hybrid_forecast(i)))
+    stage(["risk_scores"], lambda: modeling.publish_risk_scores(i))
+    stage(["summary"], lambda: modeling.publish_summary(i, read_result(spark, out["risk_scores"])))
 
     rows = []
     for name, path in out.items():
