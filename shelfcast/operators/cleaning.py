@@ -79,11 +79,11 @@ def clean_projection(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def rejected_projection(parsed: DataFrame) -> DataFrame:
-    """Dropped rows of a parsed frame as raw text, with the reason."""
+def rejected_projection(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dropped rows of a parsed frame as raw text, with the reason (plus any ``keep`` columns)."""
     reason = F.when(F.col("parsed_date").isNull(), F.lit("bad_date")).otherwise(F.lit("bad_total"))
     return parsed.where(F.col("parsed_date").isNull() | F.col("parsed_total").isNull()).select(
-        *CLEAN_COLUMNS, reason.alias("reason")
+        *keep, *CLEAN_COLUMNS, reason.alias("reason")
     )
 
 
