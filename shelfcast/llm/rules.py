@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import text_slices, texts_of
 
 SYMBOLS = "#*$%&|<>"
+STRETCH = 2000
+SAMPLED_CHARS = 100_000  # longer texts are judged like all others, but don't help to order the rules
 
 
 class Measures:
@@ -73,7 +75,8 @@ class Measures:
 
     @cached_property
     def n_distinct_words(self) -> int:
-        return len(set(self.words))
+        """Distinct words of each stretch of ``STRETCH`` words, added up: long texts repeat words without being junk."""
+        return sum(len(set(self.words[i : i + STRETCH])) for i in range(0, self.n_words, STRETCH))
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ FURTHER_RULES = (
     Rule("repeated_lines", lambda m: 10 * m.n_dup_lines > 3 * (m.text.count("\n") + 1)),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words),
     Rule("capitals", lambda m: 10 * m.n_capitals > 4 * m.n_words),
-    Rule("few_distinct_words", lambda m: 20 * m.n_distinct_words < m.n_words and m.n_words < 5000),
+    Rule("few_distinct_words", lambda m: 20 * m.n_distinct_words < m.n_words),
 )
 
 
@@ -114,8 +117,10 @@ def order_rules(texts: list[str], rules: tuple[Rule, ...]) -> tuple[Rule, ...]:
 
 
 def _sampled_order(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int, text_col: str) -> tuple[Rule, ...]:
-    """The cascade, from at most ``sample_rows`` texts spread over the table by a hash."""
-    sample = docs.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(20)) == 0).limit(sample_rows).collect()
+    """The cascade, from about ``sample_rows`` texts spread over the whole table by a hash, at most twice as many."""
+    share = max(1, docs.count() // sample_rows)
+    spread = (F.pmod(F.xxhash64(text_col), F.lit(share)) == 0) & (F.length(text_col) <= SAMPLED_CHARS)
+    sample = docs.select(text_col).where(spread).limit(2 * sample_rows).collect()
     return order_rules([r[0] or "" for r in sample], rules)
 
 
@@ -125,7 +130,9 @@ def judge_texts(
 ) -> DataFrame:
     """``doc_id``, ``kept`` and ``rejected_by``, the first rule in the cascade to reject the text.
 
-    ``measures`` names columns (bigint) to report for every text, rejected or
+    The cascade's order depends on measured times, so where several rules reject a
+    text, ``rejected_by`` may name another of them in the next run; ``kept`` is always
+    the same. ``measures`` names columns (bigint) to report for every text, rejected or
     not. A null text reads as empty.
     """
     cascade = _sampled_order(docs, rules, sample_rows, text_col)

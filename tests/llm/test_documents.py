@@ -295,3 +295,14 @@ def test_empty_documents(spark):
     assert simhash.near_duplicates(none).collect() == []
     assert rules.judge_texts(none).collect() == []
     assert hmm.score_texts(none, F.lit(False)).collect() == []
+
+
+def test_few_distinct_words_at_any_length(spark):
+    """Junk from fifty made-up words is rejected however long it is; long texts of many words stay."""
+    pick = random.Random(3)
+    fifty = [w + mark for w in WORDS for mark in ("", "s", "d")][:50]
+    few = [" ".join(pick.choice(fifty) for _ in range(n)) for n in (2000, 4999, 5000, 50_000)]
+    ordinary = [" ".join(f"{pick.choice(WORDS)}{int(pick.expovariate(0.002))}" for _ in range(n)) for n in (4999, 5000, 200_000)]
+    docs = spark.createDataFrame(list(enumerate(few + ordinary)), "doc_id long, text string")
+    rule = tuple(r for r in rules.FURTHER_RULES if r.name == "few_distinct_words")
+    assert {r.doc_id: r.kept for r in rules.judge_texts(docs, rule).collect()} == {i: i >= len(few) for i in range(7)}
