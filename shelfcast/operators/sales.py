@@ -258,10 +258,12 @@ def discount_bands(clean: DataFrame) -> DataFrame:
     )
 
 
-def weekday_sales_pattern(enriched: DataFrame) -> DataFrame:
+def weekday_sales_pattern(clean: DataFrame, store_master: DataFrame) -> DataFrame:
     """Sales by weekday and store type, with mean revenue per trading day."""
+    stores = store_master.select("store_id", "store_type")
     return (
-        enriched.groupBy("weekday", "store_type")
+        clean.join(broadcast_if_small(stores), "store_id", "left")
+        .groupBy(weekday_name("date").alias("weekday"), "store_type")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             _units().alias("units"),
@@ -272,9 +274,9 @@ def weekday_sales_pattern(enriched: DataFrame) -> DataFrame:
     )
 
 
-def category_monthly_sales(enriched: DataFrame) -> DataFrame:
+def category_monthly_sales(clean: DataFrame, sku_master: DataFrame) -> DataFrame:
     """Lines, units, revenue and distinct SKUs by month and stored category."""
-    return enriched.groupBy(month_label("date").alias("month"), "category").agg(
+    return clean.join(sku_master.select("sku_id", "category"), "sku_id", "left").groupBy(month_label("date").alias("month"), "category").agg(
         F.count(F.lit(1)).alias("lines"),
         _units().alias("units"),
         _money("total_value").alias("revenue"),
@@ -282,9 +284,11 @@ def category_monthly_sales(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_segment_sales(enriched: DataFrame) -> DataFrame:
+def customer_segment_sales(clean: DataFrame, customer_master: DataFrame) -> DataFrame:
     """Revenue, customers and receipts by segment, loyalty tier and home city."""
-    return enriched.groupBy("segment", "loyalty_tier", "city_cust").agg(
+    customers = customer_master.select("cust_id", "segment", "loyalty_tier", F.col("city").alias("city_cust"))
+    lines = clean.select("customer_id", "receipt_id", "total_value")
+    return left_join_spreading_nulls(lines, customers, "customer_id", "cust_id").groupBy("segment", "loyalty_tier", "city_cust").agg(
         F.count(F.lit(1)).alias("lines"),
         _money("total_value").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),

@@ -13,10 +13,6 @@ from shelfcast.operators import sales
 from shelfcast.plans.inputs import RetailInputs
 
 
-def _enriched(i: RetailInputs) -> DataFrame:
-    return sales.enrich_sales_lines(i.clean, i.sku_master, i.store_master, i.customer_master)
-
-
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, distinct SKUs, stores and customers, revenue and units."""
     return sales.sales_kpis(RetailInputs(spark, data_dir).clean)
@@ -70,18 +66,21 @@ def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_sales_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by weekday and store type from the merged sales table."""
-    return sales.weekday_sales_pattern(_enriched(RetailInputs(spark, data_dir)))
+    """Sales by weekday and store type."""
+    i = RetailInputs(spark, data_dir)
+    return sales.weekday_sales_pattern(i.clean, i.store_master)
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and revenue by category and month from the merged sales table."""
-    return sales.category_monthly_sales(_enriched(RetailInputs(spark, data_dir)))
+    """Units and revenue by category and month."""
+    i = RetailInputs(spark, data_dir)
+    return sales.category_monthly_sales(i.clean, i.sku_master)
 
 
 def customer_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and customers by segment, tier and home city from the merged sales table."""
-    return sales.customer_segment_sales(_enriched(RetailInputs(spark, data_dir)))
+    """Revenue and customers by segment, tier and home city."""
+    i = RetailInputs(spark, data_dir)
+    return sales.customer_segment_sales(i.clean, i.customer_master)
 
 
 def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
