@@ -5,8 +5,9 @@ symbols of their own; every other word shares the symbol of its ending while
 the latent states are fitted. The last round then counts for every word how
 often each state emits it, so each state draws every word of the corpus with a
 probability of its own. Within an ending that is the word's count in the state
-plus one, as for one unseen word. These counts stay in a table, which each
-text's words are joined to; only a bounded number of words go to every task.
+plus one, as for one unseen word. The counts of a bounded number of words, the
+most frequent ones, go to every task; a join brings those of rarer words to
+the texts that hold them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from shelfcast.session import materialize
 ENDINGS = 1024
 OWN_SYMBOLS = 16_384  # words with a symbol of their own, at most
 SHIPPED_WORDS = 1 << 20  # words whose counts go to every task, at most; a join serves the others
-SEGMENT = 256  # training cuts longer texts into runs of so many tokens; scoring never cuts
+SEGMENT = 256  # tokens that training takes at once from a text; scoring never cuts
+HELD_WORDS = 1 << 18  # words whose counts a task adds up before it hands them on
 SCORE_BYTES = 4 << 20
 TRAIN_BYTES = 1 << 19
 
@@ -177,15 +179,26 @@ def log10_likelihood(chain_: Chain, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def expected_counts(chain_: Chain, sequences: list[np.ndarray]) -> Chain:
-    """Baum-Welch counts of the sequences: first states, moves and emissions."""
-    symbols, step, _ = _by_length(sequences)
+def steady_states(move: np.ndarray) -> np.ndarray:
+    """How often each state occurs far from a text's start."""
+    return np.linalg.matrix_power(move, 1 << 12).mean(axis=0)
+
+
+def expected_counts(chain_: Chain, sequences: list[np.ndarray], opens: np.ndarray | None = None) -> Chain:
+    """Baum-Welch counts of the sequences: first states, moves and emissions.
+
+    Where ``opens`` is false, a sequence goes on inside a text: it begins in any
+    state as often as that occurs, and its first state doesn't count as a text's.
+    """
+    symbols, step, order = _by_length(sequences)
+    opens = np.ones(len(sequences), bool) if opens is None else opens[order]
+    first = np.where(opens[:, None], chain_.start, steady_states(chain_.move))
     emit = chain_.emit[symbols]
     states = len(chain_.start)
     ahead, scales = np.empty_like(emit), np.empty(len(symbols))
     for t in range(len(step) - 1):
         a, b = step[t], step[t + 1]
-        now = (ahead[step[t - 1] : step[t - 1] + b - a] @ chain_.move if t else chain_.start) * emit[a:b]
+        now = (ahead[step[t - 1] : step[t - 1] + b - a] @ chain_.move if t else first) * emit[a:b]
         scales[a:b] = now.sum(axis=1)
         ahead[a:b] = now / scales[a:b, None]
     back = np.ones((step[-1] - step[-2], states))
@@ -199,7 +212,32 @@ def expected_counts(chain_: Chain, sequences: list[np.ndarray]) -> Chain:
         back = np.concatenate([seen @ chain_.move.T, np.ones((len(before) - (b - a), states))])
     ahead[: step[1]] *= back
     emitted = np.stack([np.bincount(symbols, ahead[:, k], len(chain_.emit)) for k in range(states)], axis=1)
-    return Chain(ahead[: step[1]].sum(axis=0), moves * chain_.move, emitted)
+    return Chain(ahead[: step[1]][opens].sum(axis=0), moves * chain_.move, emitted)
+
+
+class _WordCounts:
+    """Adds up rows of counts by word, so that a task hands on each of its words once, or rarely more often."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, words: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """Returns the sums so far, and starts anew, once there are too many words to hold."""
+        self.parts.append((words, symbols, counts))
+        self.held += len(words)
+        if self.held <= HELD_WORDS:
+            return None
+        whole = self.sums()
+        full = len(whole[0]) > HELD_WORDS // 2
+        self.parts, self.held = ([], 0) if full else ([whole], len(whole[0]))
+        return whole if full else None
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, symbols, counts = (np.concatenate(c) for c in zip(*self.parts))
+        words, index, place = np.unique(words, return_index=True, return_inverse=True)
+        total = np.stack([np.bincount(place, column, len(words)) for column in counts.T], axis=1)
+        return words, symbols[index], total
 
 
 def _by_word(batch: pa.RecordBatch, own: int, first: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -236,7 +274,7 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
         shipped = spark.sparkContext.broadcast(chain_)  # at most OWN_SYMBOLS + ENDINGS + 1 rows
 
         def count(batches: Iterator[pa.RecordBatch], shipped=shipped, last=last) -> Iterator[pa.RecordBatch]:
-            model, total = shipped.value, None
+            model, total, by_word = shipped.value, None, _WordCounts()
 
             def table(words: np.ndarray | None, symbols: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
                 keys = pa.nulls(len(rows), pa.int64()) if words is None else pa.array(words)
@@ -248,11 +286,15 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
                     wide = Chain(model.start, model.move, np.concatenate([model.emit, model.emit[symbols]]))
                 else:
                     codes, wide = [np.frombuffer(c, "<u2") for c in batch.column("codes").to_pylist()], model
-                new = expected_counts(wide, [c[i : i + SEGMENT] for c in codes for i in range(0, len(c), SEGMENT)])
+                cuts = [(c, i) for c in codes for i in range(0, len(c), SEGMENT)]
+                new = expected_counts(wide, [c[i : i + SEGMENT] for c, i in cuts], np.array([i == 0 for _, i in cuts]))
                 if last:
-                    yield table(words, symbols, new.emit[len(model.emit) :])
+                    if full := by_word.add(words, symbols, new.emit[len(model.emit) :]):
+                        yield table(*full)
                     new.emit = new.emit[: len(model.emit)]
                 total = new if total is None else Chain(total.start + new.start, total.move + new.move, total.emit + new.emit)
+            if by_word.held:
+                yield table(*by_word.sums())
             if total is not None:
                 rows = np.concatenate([total.emit, total.move, total.start[None]])
                 yield table(None, np.arange(len(rows)), rows)
@@ -293,30 +335,40 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
     for row in word_states.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).collect():  # at most ENDINGS
         shared[row["symbol"]] = row[1:]
     lift = np.divide(shared.sum(axis=1, keepdims=True), shared, out=np.zeros_like(shared), where=shared > 0)
-    shipped = docs.sparkSession.sparkContext.broadcast((chain_, lift, vocabulary.own, vocabulary.ending_total))
+    # The shared words among those that every task knows already, with their counts in each state.
+    known = np.flatnonzero(vocabulary.symbols > vocabulary.own)
+    frequent = counts.where((F.col("times") >= vocabulary.least)).select("word")
+    table = word_states.join(frequent, "word", "left_semi").select("word", *[F.col(c).cast("float") for c in columns]).toArrow()
+    in_states = np.zeros((len(known), states), np.float32)
+    in_states[np.searchsorted(vocabulary.words[known], table["word"].to_numpy())] = np.stack([table[c].to_numpy() for c in columns], axis=1)
+    shipped = docs.sparkSession.sparkContext.broadcast(  # SHIPPED_WORDS
+        (chain_, lift, vocabulary.own, vocabulary.ending_total, vocabulary.words[known], in_states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, lift, own, ending_total = shipped.value
+        model, lift, own, ending_total, known, in_states = shipped.value
         for batch in text_slices(batches, "codes", SCORE_BYTES):
             codes, words, symbols = _by_word(batch, own, len(model.emit))
             found = batch.column("found").flatten().flatten()
             counts = np.zeros((len(words), states))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                counts = np.where((known[at] == words)[:, None], in_states[at], 0).astype(np.float64)
             counts[np.searchsorted(words, found[0].to_numpy())] = np.stack([c.to_numpy() for c in found[1:]], axis=1)
             drawn = (counts * lift[symbols] + 1) / ending_total[symbols - own - 1][:, None]
             wide = Chain(model.start, model.move, np.concatenate([model.emit, model.emit[symbols] * drawn]))
             rest = [c for c in batch.schema.names if c not in ("codes", "shared", "found")]
             yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(log10_likelihood(wide, codes))], names=[*rest, "score"])
 
-    # One row for each text and word meets the table of all words; the counts found return to their text.
-    pairs = encoded.select("row", F.explode(F.array_distinct("shared")).alias("word")).join(word_states, "word")
+    # Of rarer words, one row for each text and word meets the table of all words; the counts found return to their text.
+    pairs = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(word_states, "word")
     found = pairs.groupBy("row").agg(F.collect_list(F.struct("word", *[F.col(c).cast("float") for c in columns])).alias("found"))
     names = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, rare array<long>, row long, score double"
     kept = ["doc_id", "held_out", "n_tokens", "n_known", "log_times", "rare", "row", "codes", "shared", "found"]
     scored = materialize(encoded.join(found, "row", "left").select(kept).mapInArrow(score, names), "scored-texts")
     # Words too rare to ship: one row for each text and word meets the table of all counts.
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
-    known = counts.where(F.col("times") < vocabulary.least).select("word", "times")
-    added = rare.join(known, "word").groupBy("row").agg(
+    seldom = counts.where(F.col("times") < vocabulary.least).select("word", "times")
+    added = rare.join(seldom, "word").groupBy("row").agg(
         F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more_times"))
     more = F.coalesce("more_times", F.lit(0.0))
     return scored.join(added, "row", "left").select(

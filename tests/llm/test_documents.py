@@ -306,3 +306,49 @@ def test_few_distinct_words_at_any_length(spark):
     docs = spark.createDataFrame(list(enumerate(few + ordinary)), "doc_id long, text string")
     rule = tuple(r for r in rules.FURTHER_RULES if r.name == "few_distinct_words")
     assert {r.doc_id: r.kept for r in rules.judge_texts(docs, rule).collect()} == {i: i >= len(few) for i in range(7)}
+
+
+@pytest.mark.parametrize("shipped", [1 << 20, 60])
+def test_scores_equal_a_plain_forward_recursion(spark, monkeypatch, shipped):
+    """Word by word and state by state, for words of every frequency; only some go to every task."""
+    monkeypatch.setattr(hmm, "SHIPPED_WORDS", shipped)
+    monkeypatch.setattr(hmm, "OWN_SYMBOLS", 20)
+    monkeypatch.setattr(hmm, "SEGMENT", 16)
+    monkeypatch.setattr(hmm, "HELD_WORDS", 100)
+    kept = {}
+    build, train = hmm.build_vocabulary, hmm.train_chain
+    monkeypatch.setattr(hmm, "build_vocabulary", lambda *a: kept.setdefault("vocabulary", build(*a)))
+    monkeypatch.setattr(hmm, "train_chain", lambda *a: kept.setdefault("trained", train(*a)))
+    pick = random.Random(8)
+    texts = [" ".join(f"{pick.choice(WORDS)}{int(pick.expovariate(0.1))}" for _ in range(pick.randrange(60))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = {r.doc_id: r.score for r in hmm.score_texts(docs, F.col("doc_id") % 5 == 0, states=3, rounds=2).collect()}
+
+    model, word_states = kept["trained"]
+    v = kept["vocabulary"]
+    in_states = {r[0]: (r[1], np.array(r[2:])) for r in word_states.collect()}
+    own = {w: s for w, s in zip(v.words.tolist(), v.symbols.tolist()) if s <= v.own}
+    shared = defaultdict(lambda: np.zeros(3))
+    for symbol, counts in in_states.values():
+        shared[symbol] += counts
+
+    def emission(word: bytes) -> np.ndarray:
+        key = xxhash.xxh3_64_intdigest(word)
+        key -= (key >> 63) << 64
+        if key in own:
+            return model.emit[own[key]]
+        ending = xxhash.xxh3_64_intdigest(word[-3:]) % hmm.ENDINGS
+        symbol = 1 + v.own + ending
+        all_, counts = shared[symbol], in_states.get(key, (0, np.zeros(3)))[1]
+        times = np.array([c * all_.sum() / a if a else 0 for c, a in zip(counts, all_)])
+        return model.emit[symbol] * (times + 1) / v.ending_total[ending]
+
+    assert len(own) <= 20 and len(v.words) <= shipped and len(in_states) > 100
+    for i, text in enumerate(texts):
+        state = model.start
+        total = 0.0
+        for t, emitted in enumerate([*map(emission, text.encode().split()), model.emit[0]]):
+            state = (state @ model.move if t else state) * emitted
+            total += math.log10(state.sum())
+            state = state / state.sum()
+        assert scores[i] == pytest.approx(total, rel=1e-5), i
