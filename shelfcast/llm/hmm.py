@@ -267,7 +267,7 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
     emit = prior[:, None] * np.exp(random.normal(size=(len(prior), states)))
     chain_ = Chain(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
     columns = [f"s{k}" for k in range(states)]
-    schema = "word long, symbol int, " + ", ".join(f"{c} double" for c in columns)
+    schema = "word long, symbol int, " + ", ".join(f"{c} float" for c in columns)
     sums = [F.sum(c).alias(c) for c in columns]
     for step in range(rounds):
         last = step == rounds - 1
@@ -278,7 +278,7 @@ def train_chain(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rou
 
             def table(words: np.ndarray | None, symbols: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
                 keys = pa.nulls(len(rows), pa.int64()) if words is None else pa.array(words)
-                return pa.RecordBatch.from_arrays([keys, pa.array(symbols, pa.int32()), *map(pa.array, rows.T.copy())], names=["word", "symbol", *columns])
+                return pa.RecordBatch.from_arrays([keys, pa.array(symbols, pa.int32()), *map(pa.array, rows.T.astype(np.float32))], names=["word", "symbol", *columns])
 
             for batch in text_slices(batches, "codes", TRAIN_BYTES):
                 if last:
