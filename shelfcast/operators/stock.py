@@ -61,6 +61,44 @@ def stock_ledger(snapshots: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def stockout_lost_sales(ledger: DataFrame, sku_master: DataFrame) -> DataFrame:
+    """Sales lost to empty shelves per SKU and week: what a store usually sells in a stocked week less what it sold.
+
+    Takes the ledger's one-week periods. A shelf counts as empty when there was no
+    stock at both ends of the week; units sold below 0 read as 0. Weeks without
+    an empty shelf have no row.
+    """
+    weeks = ledger.where(F.datediff("closing_date", "opening_date") == 7).select(
+        *KEYS, "closing_date", F.greatest("units_sold", F.lit(0)).alias("units_sold"),
+        ((F.col("opening_stock") <= 0) & (F.col("closing_stock") <= 0)).alias("empty"))
+    usual = F.coalesce(F.avg(F.when(~F.col("empty"), F.col("units_sold"))).over(Window.partitionBy(*KEYS)), F.lit(0.0))
+    lost = F.when(F.col("empty"), F.greatest(F.col("usual") - F.col("units_sold"), F.lit(0.0))).otherwise(F.lit(0.0))
+    sums = weeks.withColumn("usual", usual).groupBy("sku_id", "closing_date").agg(
+        F.count_if("empty").alias("empty_stores"), F.sum("units_sold").cast("bigint").alias("units_sold"), F.sum(lost).alias("lost_units"))
+    prices = sku_master.select("sku_id", "unit_price")
+    return sums.where(F.col("empty_stores") > 0).join(prices, "sku_id", "left").select(
+        "sku_id", "closing_date", "empty_stores", "units_sold", "lost_units",
+        (F.col("lost_units") * F.coalesce(F.col("unit_price"), F.lit(0.0))).alias("lost_revenue"))
+
+
+def reorder_point_review(inventory: DataFrame, history: DataFrame) -> DataFrame:
+    """Whether each store's reorder point covers its sales of a SKU during a delivery time of two weeks.
+
+    ``history`` holds the weekly sales per store and SKU, oldest first; every pair of
+    successive weeks is a period. ``needed_point`` is the lowest level that 95 % of
+    the periods stay within.
+    """
+    points = inventory.groupBy(*KEYS).agg(F.max("reorder_point").alias("reorder_point"))
+    sold = F.col("history")
+    pairs = F.transform(F.slice(sold, F.lit(2), F.size(sold) - 1), lambda units, i: (units + F.element_at(sold, i + 1)).cast("bigint"))
+    demands = points.join(history.where(F.size(sold) > 1), list(KEYS)).select(*KEYS, "reorder_point", F.array_sort(pairs).alias("demands"))
+    periods = F.size("demands")
+    return demands.select(
+        *KEYS, "reorder_point", periods.cast("bigint").alias("periods"), F.element_at("demands", -1).alias("max_demand"),
+        (F.size(F.filter("demands", lambda d: d <= F.col("reorder_point"))) / periods * F.when(F.col("reorder_point").isNotNull(), 1)).alias("covered_share"),
+        F.greatest(F.element_at("demands", F.ceil(periods * 95 / 100).cast("int")), F.lit(0)).cast("bigint").alias("needed_point"))
+
+
 def stockout_risk_backtest(snapshots: DataFrame, clean: DataFrame) -> DataFrame:
     """How many snapshots with high and low stockout risk ran out of stock within four weeks, per snapshot date.
 

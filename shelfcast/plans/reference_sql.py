@@ -644,8 +644,7 @@ SNAPSHOT_CTES = CLEAN_CTES + [
   WHERE stock_on_hand IS NOT NULL GROUP BY ALL)""",
 ]
 
-STOCK_LEDGER_SQL = _with(
-    *SNAPSHOT_CTES,
+LEDGER_CTES = SNAPSHOT_CTES + [
     """periods AS (
   SELECT store_id, sku_id, lag(date) OVER w AS opening_date, date AS closing_date, lag(stock) OVER w AS opening_stock, stock AS closing_stock
   FROM snapshots WINDOW w AS (PARTITION BY store_id, sku_id ORDER BY date))""",
@@ -654,10 +653,40 @@ STOCK_LEDGER_SQL = _with(
   FROM periods p LEFT JOIN clean c
     ON c.store_id = p.store_id AND c.sku_id = p.sku_id AND c.date > p.opening_date AND c.date <= p.closing_date
   WHERE opening_date IS NOT NULL GROUP BY ALL)""",
-) + """SELECT store_id, sku_id, opening_date, closing_date, opening_stock, units_sold, closing_stock - opening_stock + units_sold AS other_change,
+]
+
+STOCK_LEDGER_SQL = _with(*LEDGER_CTES) + """SELECT store_id, sku_id, opening_date, closing_date, opening_stock, units_sold, closing_stock - opening_stock + units_sold AS other_change,
        closing_stock, CASE WHEN units_sold + closing_stock > 0 THEN units_sold / (units_sold + closing_stock) END AS sell_through
 FROM ledger"""
 
+STOCKOUT_LOST_SALES_SQL = _with(
+    *LEDGER_CTES,
+    """weeks AS (
+  SELECT store_id, sku_id, closing_date, greatest(units_sold, 0) AS units, opening_stock <= 0 AND closing_stock <= 0 AS empty
+  FROM ledger WHERE closing_date - opening_date = 7)""",
+    "usual AS (SELECT store_id, sku_id, coalesce(avg(units) FILTER (WHERE NOT empty), 0.0) AS usual FROM weeks GROUP BY ALL)",
+    """losses AS (
+  SELECT w.sku_id, closing_date, count(*) FILTER (WHERE empty) AS empty_stores, CAST(sum(units) AS BIGINT) AS units_sold,
+         sum(greatest(usual - units, 0.0)) FILTER (WHERE empty) AS lost_units
+  FROM weeks w JOIN usual u ON u.store_id = w.store_id AND u.sku_id = w.sku_id GROUP BY ALL)""",
+) + """SELECT l.*, lost_units * coalesce(m.unit_price, 0.0) AS lost_revenue
+FROM losses l LEFT JOIN sku_master m ON m.sku_id = l.sku_id WHERE empty_stores > 0"""
+
+REORDER_POINT_REVIEW_SQL = _with(
+    *STORE_RISK_CTES[: STORE_RISK_CTES.index(next(c for c in STORE_RISK_CTES if c.startswith("last_weeks")))],
+    """year_weeks AS (
+  SELECT CAST(unnest(generate_series(greatest(first_week, last_week - 364), last_week, INTERVAL 7 DAY)) AS DATE) AS week FROM bounds)""",
+    """points AS (SELECT store_id, sku_id, max(reorder_point) AS reorder_point FROM inventory_snapshot GROUP BY ALL)""",
+    """periods AS (
+  SELECT p.store_id, p.sku_id, p.reorder_point, coalesce(a.units, 0) + coalesce(b.units, 0) AS demand
+  FROM points p JOIN year_weeks y ON y.week > (SELECT min(week) FROM year_weeks)
+  LEFT JOIN store_weekly a ON a.store_id = p.store_id AND a.sku_id = p.sku_id AND a.week = y.week
+  LEFT JOIN store_weekly b ON b.store_id = p.store_id AND b.sku_id = p.sku_id AND b.week = y.week - 7)""",
+) + """SELECT store_id, sku_id, reorder_point, count(*) AS periods, CAST(max(demand) AS BIGINT) AS max_demand,
+       CASE WHEN reorder_point IS NOT NULL THEN count(*) FILTER (WHERE demand <= reorder_point) / count(*) END AS covered_share,
+       CAST(greatest(0, quantile_disc(demand, 0.95)) AS BIGINT) AS needed_point
+FROM periods GROUP BY store_id, sku_id, reorder_point"""
+
 STOCKOUT_RISK_BACKTEST_SQL = _with(
     *SNAPSHOT_CTES,
     """demand AS (
@@ -802,6 +831,8 @@ def reference_sql() -> dict[str, str]:
         "store_risk_scores": STORE_RISK_SCORES_SQL,
         "replenishment_plan": REPLENISHMENT_PLAN_SQL,
         "stock_ledger": STOCK_LEDGER_SQL,
+        "stockout_lost_sales": STOCKOUT_LOST_SALES_SQL,
+        "reorder_point_review": REORDER_POINT_REVIEW_SQL,
         "stockout_risk_backtest": STOCKOUT_RISK_BACKTEST_SQL,
         "net_weekly_demand": NET_WEEKLY_DEMAND_SQL,
         "promotion_lift": PROMOTION_LIFT_SQL,

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import replenishment, stock
+from shelfcast.operators import demand, replenishment, stock
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import is_current, output_path, publish_table
 from shelfcast.sources import read_result
 
+REVIEW_WEEKS = 53  # 52 pairs of successive weeks
 STORE_RISK_COLUMNS = [
     "store_id", "sku_id", "sku_name", "category", "stock_on_hand", "reorder_point", "safety_stock", "avg_weekly_demand",
     "forecast_6w_units", "unit_price", "cost_price", "weeks_cover", "stockout_risk", "overstock_ratio", "overstock_risk",
@@ -40,6 +41,20 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(spark, data_dir, "stock_ledger", stock.stock_ledger(i.snapshots, i.clean))
 
 
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lost to empty shelves per SKU and week, which demand figures mistake for a lack of demand."""
+    i = RetailInputs(spark, data_dir)
+    return stock.stockout_lost_sales(stock.stock_ledger(i.snapshots, i.clean), i.sku_master)
+
+
+def reorder_point_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reorder points cover two weeks of sales in each store, over the last year, and which level would."""
+    i = RetailInputs(spark, data_dir)
+    pairs = i.inventory.select("store_id", "sku_id").distinct()
+    history = demand.history_state(i.store_weekly, pairs, demand.week_bounds(i.store_weekly), REVIEW_WEEKS, ("store_id", "sku_id"))
+    return stock.reorder_point_review(i.inventory, history)
+
+
 def stockout_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stores with high stockout risk ran out within four weeks, on past snapshots."""
     i = RetailInputs(spark, data_dir)

@@ -69,6 +69,23 @@ def test_ledger_between_snapshots(spark):
         ("C", day(21)): (day(14), day(21), 0, 0, -2, -2, None)}
 
 
+def test_sales_lost_to_an_empty_shelf(spark):
+    stocked = [("A", 0, 5), ("A", 7, 3), ("A", 14, 3), ("A", 21, 0), ("A", 28, 0), ("B", 21, 0), ("B", 28, -1), ("C", 21, 4), ("C", 28, 4)]
+    sold = sales(spark, [("A", 1, 2), ("A", 15, 4), ("A", 22, 1), ("C", 23, 7), ("B", 23, -1)])
+    ledger = stock.stock_ledger(snapshots(spark, stocked), sold)
+    found = stock.stockout_lost_sales(ledger, sku_frame(spark, [("SKU1", "C", 3.0, 1.0)])).collect()
+    assert [tuple(r) for r in found] == [("SKU1", day(28), 2, 8, 1.0, 3.0)]
+
+
+def test_reorder_point_that_covers_nearly_all_periods(spark):
+    inventory = spark.createDataFrame([("A", "S", 4), ("A", "S", None), ("B", "S", None), ("C", "S", 1)], "store_id string, sku_id string, reorder_point long")
+    weeks = [0.0] * 53
+    weeks[10], weeks[20], weeks[52] = 1.0, 2.0, 9.0  # demands of 1, 1, 2, 2 and 9
+    history = spark.createDataFrame([("A", "S", weeks), ("B", "S", [-3.0, 1.0]), ("C", "S", [5.0])], "store_id string, sku_id string, history array<double>")
+    found = {tuple(r) for r in stock.reorder_point_review(inventory, history).collect()}
+    assert found == {("A", "S", 4, 52, 9, 51 / 52, 2), ("B", "S", None, 1, -2, None, 0)}
+
+
 def test_later_sales_never_change_a_past_score(spark):
     taken = snapshots(spark, [("A", 56, 10), ("A", 63, 0), ("B", 56, 10), ("B", 84, 4), ("C", 56, 10), ("D", 56, 0), ("E", 56, 9), ("E", 85, 0)], [("A", 84, 3)])
     before = [("A", 56, 40), ("B", 1, 8), ("B", 0, 800), ("C", 20, 50)]
