@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -348,31 +349,33 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 6, rounds: int
         model, lift, own, ending_total, known, in_states = shipped.value
         for batch in text_slices(batches, "codes", SCORE_BYTES):
             codes, words, symbols = _by_word(batch, own, len(model.emit))
-            found = batch.column("found").flatten().flatten()
+            found = [c.to_numpy() for c in batch.column("found").flatten().flatten()]
             counts = np.zeros((len(words), states))
             if len(known):
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 counts = np.where((known[at] == words)[:, None], in_states[at], 0).astype(np.float64)
-            counts[np.searchsorted(words, found[0].to_numpy())] = np.stack([c.to_numpy() for c in found[1:]], axis=1)
+            place = np.searchsorted(words, found[0])
+            counts[place] = np.stack(found[2:], axis=1)
+            # Rare words were left out of the base score until now.
+            log_times, is_rare = np.zeros(len(words)), np.zeros(len(words), np.int64)
+            log_times[place], is_rare[place] = np.log10(found[1] + 1.0), 1
+            tokens, texts = np.searchsorted(words, batch.column("shared").flatten().to_numpy()), pc.list_parent_indices(batch.column("shared")).to_numpy()
+            more_times, more_known = (np.bincount(texts, values[tokens], batch.num_rows) for values in (log_times, is_rare))
             drawn = (counts * lift[symbols] + 1) / ending_total[symbols - own - 1][:, None]
             wide = Chain(model.start, model.move, np.concatenate([model.emit, model.emit[symbols] * drawn]))
-            rest = [c for c in batch.schema.names if c not in ("codes", "shared", "found")]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(log10_likelihood(wide, codes))], names=[*rest, "score"])
+            yield pa.RecordBatch.from_arrays([
+                *map(batch.column, ("doc_id", "held_out", "n_tokens")),
+                pa.array(batch.column("n_known").to_numpy() + more_known.astype(np.int64)),
+                pa.array(batch.column("log_times").to_numpy() + more_times), pa.array(log10_likelihood(wide, codes)),
+            ], names=["doc_id", "held_out", "n_tokens", "n_known", "log_times", "score"])
 
     # Of rarer words, one row for each text and word meets the table of all words; the counts found return to their text.
-    pairs = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(word_states, "word")
-    found = pairs.groupBy("row").agg(F.collect_list(F.struct("word", *[F.col(c).cast("float") for c in columns])).alias("found"))
-    names = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, rare array<long>, row long, score double"
-    kept = ["doc_id", "held_out", "n_tokens", "n_known", "log_times", "rare", "row", "codes", "shared", "found"]
-    scored = materialize(encoded.join(found, "row", "left").select(kept).mapInArrow(score, names), "scored-texts")
-    # Words too rare to ship: one row for each text and word meets the table of all counts.
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
-    seldom = counts.where(F.col("times") < vocabulary.least).select("word", "times")
-    added = rare.join(seldom, "word").groupBy("row").agg(
-        F.sum("n").alias("more_known"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more_times"))
-    more = F.coalesce("more_times", F.lit(0.0))
-    return scored.join(added, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_times") + more - F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)).alias("base_score"),
-        "score")
+    seldom = counts.where(F.col("times") < vocabulary.least).select("word", "times").join(word_states, "word")
+    pairs = encoded.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(seldom, "word")
+    found = pairs.groupBy("row").agg(F.collect_list(F.struct("word", "times", *[F.col(c).cast("float") for c in columns])).alias("found"))
+    kept = ["doc_id", "held_out", "n_tokens", "n_known", "log_times", "codes", "shared", "found"]
+    names = "doc_id long, held_out boolean, n_tokens long, n_known long, log_times double, score double"
+    scored = encoded.drop("rare").join(found, "row", "left").select(kept).mapInArrow(score, names)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        (F.col("log_times") - F.col("n_tokens") * math.log10(vocabulary.tokens + vocabulary.distinct + 1)).alias("base_score"), "score")

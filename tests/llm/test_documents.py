@@ -322,7 +322,7 @@ def test_scores_equal_a_plain_forward_recursion(spark, monkeypatch, shipped):
     pick = random.Random(8)
     texts = [" ".join(f"{pick.choice(WORDS)}{int(pick.expovariate(0.1))}" for _ in range(pick.randrange(60))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    scores = {r.doc_id: r.score for r in hmm.score_texts(docs, F.col("doc_id") % 5 == 0, states=3, rounds=2).collect()}
+    found = {r.doc_id: r for r in hmm.score_texts(docs, F.col("doc_id") % 5 == 0, states=3, rounds=2).collect()}
 
     model, word_states = kept["trained"]
     v = kept["vocabulary"]
@@ -351,4 +351,9 @@ def test_scores_equal_a_plain_forward_recursion(spark, monkeypatch, shipped):
             state = (state @ model.move if t else state) * emitted
             total += math.log10(state.sum())
             state = state / state.sum()
-        assert scores[i] == pytest.approx(total, rel=1e-5), i
+        assert found[i].score == pytest.approx(total, rel=1e-5), i
+    seen = Counter(w for i, text in enumerate(texts) if i % 5 for w in [*text.split(), "end"])
+    for i, text in enumerate(texts):
+        words = [*text.split(), "end"]
+        assert found[i].n_known == sum(w in seen for w in words)
+        assert found[i].base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in words))
