@@ -1,14 +1,16 @@
 """Remove passages that occur more than once, by relative Lempel-Ziv parsing.
 
-Every text is factored against an index of reference blocks: the runs of
-``window`` words of all texts, by fingerprint. A factor starts at a block that
-also occurs elsewhere and grows while the next block does; as each block is
-looked up, both ends of a factor are exact. No factor is shorter than
-``window`` words, and all of them are duplicate spans.
-
-Most blocks occur once and need not travel. Each block has an anchor, its
-run of ``ANCHOR`` words with the smallest hash, which equal blocks share. A
-first pass counts anchors; only blocks whose anchor repeats enter the index.
+A reference block is the text around an anchor: of each run of ``window``
+words, the ``ANCHOR`` words with the smallest hash, which equal runs share.
+The first place of each anchor is its reference. At every other place the
+text is factored against the reference: the match grows from the anchor to
+both sides, one run of ``window`` words at a time, until the words differ.
+Such a factor is a duplicate span in both texts. Runs that cross a factor's
+ends don't match this reference but may match another text, so they are
+looked up one by one.
+
+Most anchors occur once and need not travel. A first pass counts them; only
+blocks whose anchor repeats are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import text_slices
@@ -81,12 +83,13 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[first], np.diff(np.append(first, len(starts)))
 
 
-def duplicate_factors(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``start`` and ``blocks``: so many repeated blocks begin at neighbouring words from ``start``.
+def _blocks(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """The block at every repeated anchor: fingerprints of the runs of words from ``start`` that share the anchor.
 
-    Blocks that recur within a slice of a few megabytes are settled there and
-    sent on once, so that a passage copied into most documents adds one row
-    for each slice and not one for each copy.
+    ``lead`` words lie between ``start`` and the anchor. Blocks that recur as a
+    whole within a slice of a few megabytes are settled there (``settled``, no
+    ``prints``) and sent on once, so that a passage copied into most documents
+    adds one row for each slice and not one for each copy.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, window, text_col))  # FILTER_BITS
 
@@ -94,29 +97,65 @@ def duplicate_factors(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
         table = shipped.value
         for batch in text_slices(batches, text_col):
             hashes, sizes = hashed_words(word_lists(batch, text_col))
-            starts, _, anchors = _anchors(hashes, sizes, window)
-            place = (anchors & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            starts = starts[(table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-            blocks = rolling(hashes, window)[starts] if len(starts) else np.zeros(0, np.uint64)
-            _, first, inverse, times = np.unique(blocks, return_index=True, return_inverse=True, return_counts=True)
+            starts, place, anchors = _anchors(hashes, sizes, window)
+            bit = (anchors & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+            repeated = (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            starts, place, anchors = starts[repeated], place[repeated], anchors[repeated]
+            if not len(starts):
+                continue
+            prints = rolling(hashes, window)[starts]
+            first = np.flatnonzero(np.diff(place, prepend=-1) != 0)
+            length = np.diff(np.append(first, len(starts)))
+            _, sent, same, times = np.unique(np.add.reduceat(prints, first), return_index=True, return_inverse=True, return_counts=True)
+            settled, runs = _runs(starts[np.repeat(times[same] > 1, length)])
+            sizes_sent = length[sent]
+            offsets = np.append(0, np.cumsum(sizes_sent))
+            values = prints[np.repeat(first[sent] - offsets[:-1], sizes_sent) + np.arange(offsets[-1])]
+            at = np.concatenate([starts[first[sent]], settled])
             ends = np.cumsum(sizes)
-            settled, length = _runs(starts[times[inverse] > 1]) if len(starts) else (starts, starts)
-            open_ = starts[first]
-            at = np.concatenate([open_, settled])
             row = np.searchsorted(ends, at, side="right")
+            none = np.zeros(len(settled), np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([blocks[first], hashes[settled] + settled.astype(np.uint64)]).view(np.int64)),
+                pa.array(np.concatenate([anchors[first[sent]], hashes[settled] + settled.astype(np.uint64)]).view(np.int64)),
                 batch.column(id_col).take(pa.array(row)),
                 pa.array(at - (ends - sizes)[row], pa.int64()),
-                pa.array(np.concatenate([np.ones(len(open_), np.int64), length])),
-                pa.array(np.concatenate([np.zeros(len(open_), bool), np.ones(len(settled), bool)])),
-                pa.array(np.concatenate([times, np.zeros(len(settled), np.int64)])),
-            ], names=["block", "doc_id", "start", "blocks", "settled", "times"])
+                pa.array(np.concatenate([(place - starts)[first[sent]], none]), pa.int32()),
+                pa.array(np.concatenate([sizes_sent, runs])),
+                pa.array(np.arange(len(at)) >= len(sent)),
+                pa.ListArray.from_arrays(pa.array(np.append(offsets, none + offsets[-1]), pa.int32()), pa.array(values.view(np.int64))),
+            ], names=["anchor", "doc_id", "start", "lead", "blocks", "settled", "prints"])
+
+    return docs.select(F.col(id_col).cast("long").alias(id_col), text_col).mapInArrow(
+        look_up, "anchor long, doc_id long, start long, lead int, blocks long, settled boolean, prints array<long>")
 
-    found = docs.select(F.col(id_col).cast("long").alias(id_col), text_col).mapInArrow(
-        look_up, "block long, doc_id long, start long, blocks long, settled boolean, times long")
-    everywhere = F.sum("times").over(Window.partitionBy("block"))
-    return found.withColumn("everywhere", everywhere).where("settled or everywhere > 1").select("doc_id", "start", "blocks")
+
+def duplicate_factors(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``start`` and ``blocks``: so many repeated runs of ``window`` words begin at neighbouring words from ``start``."""
+    here = Window.partitionBy("anchor").orderBy(F.desc(F.size("prints")), "doc_id", "start")
+    blocks = _blocks(docs, window, id_col, text_col).select(
+        "*", F.row_number().over(here).alias("n"), F.first(F.struct("doc_id", "start", "lead", "prints")).over(here).alias("reference"))
+    # Runs of both places that lie alike around the anchor; matching ones are neighbours.
+    shift = F.col("reference.lead") - F.col("lead")
+    blocks = blocks.withColumn("shift", shift).withColumn("matches", F.transform(
+        "prints", lambda run, i: F.coalesce(run == F.get("reference.prints", i + F.col("shift")), F.lit(False))))
+    begin = F.array_position("matches", F.lit(True)) - 1
+    length = F.size(F.filter("matches", lambda m: m)).cast("long")
+
+    def span(doc_id: Column, start: Column, blocks: Column, run: Column | None = None) -> Column:
+        key = F.xxhash64(doc_id, start) if run is None else run
+        return F.struct(
+            key.alias("run"), doc_id.alias("doc_id"), start.cast("long").alias("start"), blocks.alias("blocks"), F.lit(run is None).alias("settled"))
+
+    own = span(F.col("doc_id"), F.col("start") + begin, length)
+    theirs = span(F.col("reference.doc_id"), F.col("reference.start") + begin + F.col("shift"), length)
+    crossing = F.filter(
+        F.transform("prints", lambda run, i: F.when(~F.get("matches", i), span(F.col("doc_id"), F.col("start") + i, F.lit(1).cast("long"), run))),
+        lambda s: s.isNotNull())
+    factors = blocks.where("settled or n > 1").select(F.inline(
+        F.when(F.col("settled"), F.array(span(F.col("doc_id"), F.col("start"), F.col("blocks"))))
+        .when(length > 0, F.concat(F.array(own, theirs), crossing)).otherwise(crossing)))
+    places = F.count("*").over(Window.partitionBy("run"))
+    return factors.withColumn("places", places).where("settled or places > 1").select("doc_id", "start", "blocks")
 
 
 def remove_duplicate_passages(
@@ -127,11 +166,13 @@ def remove_duplicate_passages(
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``: the words left,
     joined by single spaces (``keep_layout`` leaves texts that lose nothing as
     they are). Occurrences are judged on the input texts, within
-    one text as well. Null and short texts lose nothing. Rows that share an id
-    also share their spans, so ids should be unique.
+    one text as well. Null and short texts lose nothing, nor do rows without an id,
+    though their passages count as occurrences. Rows that share an id also share
+    their spans, so ids should be unique.
     """
     spans = duplicate_factors(docs, window, id_col, text_col).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("blocks").alias("blocks"))
+        F.collect_set(F.struct("start", "blocks")).alias("spans")).select(
+        "doc_id", F.col("spans.start").alias("starts"), F.col("spans.blocks").alias("blocks"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     joined = texts.join(spans.hint("shuffle_hash"), "doc_id", "left")
 

@@ -55,6 +55,20 @@ def test_passages(docs, texts, window):
         assert row.kept.encode() == b" ".join(w for i, w in enumerate(own) if i not in gone)
 
 
+def test_passages_stitched_from_several_texts(spark):
+    """Factors end where the reference differs, while runs across their ends repeat in other texts."""
+    pick = random.Random(11)
+    pieces = [[f"w{pick.randrange(400)}" for _ in range(pick.randrange(4, 30))] for _ in range(12)]
+    texts = [sum((pick.choice(pieces) for _ in range(pick.randrange(1, 9))), []) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(7)
+    window = 12
+    times = Counter(tuple(t[a : a + window]) for t in texts for a in range(len(t) - window + 1))
+    for row in substrings.remove_duplicate_passages(docs, window).collect():
+        own = texts[row.doc_id]
+        gone = {a + j for a in range(len(own) - window + 1) if times[tuple(own[a : a + window])] > 1 for j in range(window)}
+        assert row.kept == " ".join(w for i, w in enumerate(own) if i not in gone), row.doc_id
+
+
 def fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([b" ".join(words)] if words else [])
