@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand, forecast, model, returns
+from shelfcast.operators import demand, forecast, methods, model, returns
 from shelfcast.operators.demand import bound_columns
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import publish_table
@@ -87,6 +87,14 @@ def forecast_horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return RetailInputs(spark, data_dir).ma_totals
 
 
+def best_method_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-week forecast per master SKU by the simple method that was most accurate for it, written."""
+    i = RetailInputs(spark, data_dir)
+    weeks = i.bounds.first()["weeks"] or 1
+    history = demand.history_state(i.weekly, i.skus, i.bounds, weeks).where("last_week is not null")
+    return publish_table(spark, data_dir, "forecast_best_method", methods.best_method_forecast(history))
+
+
 def forecast_backtest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per category of past moving-average forecasts, for the SKUs that the forest doesn't cover."""
     i = RetailInputs(spark, data_dir)

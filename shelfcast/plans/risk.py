@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import risk
+from shelfcast.operators import episodes, markdown, promotions, risk
 from shelfcast.operators.risk import ALL
 from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import is_current, output_path, publish_table
+from shelfcast.session import materialize
 from shelfcast.sources import read_result
 
 BASELINE = "risk_scores_baseline"
@@ -42,6 +43,23 @@ def stored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_risk_baseline(spark, data_dir)
 
 
+def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each price cut would sell, earn and leave over for every SKU marked for clearance, written."""
+    i = RetailInputs(spark, data_dir)
+    lift = promotions.promotion_lift(i.weekly, i.sku_master, i.promotions, i.bounds)
+    plan = markdown.markdown_plan(stored_risk(spark, data_dir), markdown.cut_lifts(lift, i.promotions))
+    return publish_table(spark, data_dir, "markdown_plan", plan)
+
+
+def action_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each SKU's recommended action has stood, replayed at every past stock snapshot, written."""
+    i = RetailInputs(spark, data_dir)
+    columns = ["sku_id", "snapshot_date", "stock_on_hand"]
+    stock = i.table("inventory_history").select(*columns).unionByName(i.inventory.select(*columns))
+    daily = materialize(episodes.daily_units(i.clean), "daily_units")
+    return publish_table(spark, data_dir, "action_episodes", episodes.action_episodes(stock, daily, i.skus, i.sku_master))
+
+
 def planner_category_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action chart for every category choice, served from the stored risk table."""
     return risk.category_action_counts(stored_risk(spark, data_dir))
