@@ -6,6 +6,10 @@ block. After each block the distance over all dimensions is estimated from the
 part read; candidates whose estimate lies significantly beyond the distance
 that could still enter the result are abandoned. The rest are scored exactly
 on the original vectors.
+
+A query's nearest lists are searched first. The last of the best scores found
+there is what candidates in all other lists must reach, so how many of them
+are kept doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from shelfcast.session import materialize
 SAMPLE_ROWS = 20_000  # fit the centres and bound each query's result
 BLOCK_ROWS = 2048  # of one list, read by one call
 COLUMNS = 32  # read between two tests
+FIRST_SHARE = 0.1  # of the lists, searched first
 CONFIDENCE = 3.0  # larger abandons fewer candidates by mistake
 
 
@@ -107,6 +112,7 @@ def nearest(
     rotation = np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))[0].astype(np.float32)
     centres = _centres(sample, int(np.clip(np.sqrt(n) / 4, 1, 4096)))
     probes = max(1, int(np.ceil(probed_share * len(centres))))
+    first_probes = min(probes, int(np.ceil(FIRST_SHARE * len(centres))))
     some = sample[: SAMPLE_ROWS // 4]
     shipped = spark.sparkContext.broadcast((centres, some, _nearest_centres(some, centres, 1)[:, 0]))  # SAMPLE_ROWS
 
@@ -116,54 +122,76 @@ def nearest(
                 own = _nearest_centres(_matrix(batch.column("vector").to_pylist()), shipped.value[0], 1)[:, 0]
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *batch.columns], names=["list", *batch.schema.names])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's lists, and a score that twice as many sampled rows of these lists reach as it asks for."""
+    def ask(batches: Iterator[pa.RecordBatch], first: bool) -> Iterator[pa.RecordBatch]:
+        """Queries dealt to their lists, up to 512 in a row, each with the score that candidates must reach.
+
+        At first that is a score which twice as many sampled rows of these lists reach as the query asks for.
+        """
         near, some, own = shipped.value
         least = 2 * (k + 1)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = _matrix(part.column("vector").to_pylist())
-                lists = _nearest_centres(found, near, probes)
-                probed = np.zeros((len(found), len(near)), bool)
-                np.put_along_axis(probed, lists, True, axis=1)
-                scores = np.where(probed[:, own], found @ some.T, -np.inf)
-                bound = np.partition(scores, -least, axis=1)[:, -least].astype(np.float64) if len(some) >= least else np.full(len(found), -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists.tolist(), pa.list_(pa.int32())), pa.array(bound), *part.columns], names=["lists", "bound", *part.schema.names])
+                ids, found = part.column("vec_id").to_numpy(), _matrix(part.column("vector").to_pylist())
+                probed, nearest_ones = (np.zeros((len(found), len(near)), bool) for _ in range(2))
+                np.put_along_axis(probed, _nearest_centres(found, near, probes), True, axis=1)
+                np.put_along_axis(nearest_ones, _nearest_centres(found, near, first_probes), True, axis=1)
+                if first:
+                    probed = nearest_ones
+                    scores = np.where(probed[:, own], found @ some.T, -np.inf)
+                    bound = np.partition(scores, -least, axis=1)[:, -least].astype(np.float64) if len(some) >= least else np.full(len(found), -np.inf)
+                else:
+                    probed &= ~nearest_ones
+                    bound = part.column("bound").to_numpy()
+                lists = np.flatnonzero(probed.any(axis=0))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(lists, pa.int32()),
+                    *[pa.array([column[probed[:, i]].tobytes() for i in lists], pa.binary()) for column in (ids, found, bound)],
+                ], names=["list", "ids", "vectors", "bounds"])
 
     index = materialize(kept.mapInArrow(deal, "list int, vec_id long, vector array<float>"), "vector-lists")
     blocks = index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))  # a row for each list
     index = index.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
     asking = rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
-    asked = (
-        asking.mapInArrow(ask, "lists array<int>, bound double, vec_id long, vector array<float>")
-        .withColumn("list", F.explode("lists")).drop("lists").join(F.broadcast(blocks.toDF("list", "parts")), "list")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
 
     def search(found: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"asked": [], "vec_id": [], "score": []})]
         if len(found) and len(questions):
             original, ids = _matrix(found["vector"]), found["vec_id"].to_numpy()
             rotated, exact = original @ rotation, original.astype(np.float64)
             lengths = (rotated**2).sum(axis=1)
-            for query_id, vector, bound in zip(questions["vec_id"], questions["vector"], questions["bound"]):
-                vector = np.asarray(vector, np.float32)
-                turned = vector @ rotation
-                alive = scan(turned, rotated, float(turned @ turned), lengths, bound) if np.isfinite(bound) else np.arange(len(ids))
-                scores = exact[alive] @ vector.astype(np.float64)
-                best = np.lexsort((ids[alive], -scores))[: k + 1]
-                out.append(pd.DataFrame({"asked": query_id, "vec_id": ids[alive][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"asked": [], "vec_id": [], "score": []})
-
-    answers = asked.groupBy("list", "block").cogroup(index.groupBy("list", "block")).applyInPandas(
-        lambda questions, found: search(found, questions), "asked long, vec_id long, score double")
-    best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
-    answers = answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+            for asked, vectors, bounds in zip(questions["ids"], questions["vectors"], questions["bounds"]):
+                vectors = np.frombuffer(vectors, np.float32).reshape(-1, original.shape[1])
+                for query_id, vector, turned, bound in zip(np.frombuffer(asked, np.int64), vectors, vectors @ rotation, np.frombuffer(bounds)):
+                    alive = scan(turned, rotated, float(turned @ turned), lengths, bound) if np.isfinite(bound) else np.arange(len(ids))
+                    scores = exact[alive] @ vector.astype(np.float64)
+                    best = np.lexsort((ids[alive], -scores))[: k + 1]
+                    best = best[scores[best] >= bound - 1e-5 * abs(bound)]  # the first bounds are in single precision
+                    if len(best):
+                        out.append(pd.DataFrame({"asked": query_id, "vec_id": ids[alive][best], "score": scores[best]}))
+        return pd.concat(out[1:] or out)
+
+    def answers(questions: DataFrame, first: bool) -> DataFrame:
+        dealt = (
+            questions.mapInArrow(lambda batches: ask(batches, first), "list int, ids binary, vectors binary, bounds binary")
+            .join(F.broadcast(blocks.toDF("list", "parts")), "list")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+        return dealt.groupBy("list", "block").cogroup(index.groupBy("list", "block")).applyInPandas(
+            lambda questions, found: search(found, questions), "asked long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+
+    asking = rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector")
+    nearby = materialize(best(answers(asking, True)), "first-neighbours")
+    reached = nearby.where(F.col("rank") == k + 1).select(F.col("asked").alias("vec_id"), F.col("score").alias("bound"))
+    bounded = asking.join(reached, "vec_id", "left").fillna(float("-inf"), "bound")
+    found = best(nearby.drop("rank").unionByName(answers(bounded, False)))
     # Every row that asks gets the answer of its vector, without itself.
     same = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(
         asking.select(F.col("vec_id").alias("asked"), "vector"), "vector").select("query_id", "asked")
     own_rank = F.row_number().over(Window.partitionBy("query_id").orderBy("rank"))
     return (
-        same.join(answers, "asked").where("query_id <> vec_id").withColumn("rank", own_rank)
+        same.join(found, "asked").where("query_id <> vec_id").withColumn("rank", own_rank)
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
