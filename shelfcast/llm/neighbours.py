@@ -88,7 +88,7 @@ def nearest(
     """The ``k`` rows of largest inner product found for each row where ``queries`` holds, but for itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties to the
-    smaller id. Unusable vectors (see ``usable``) take no part. All rows are
+    smaller id. Unusable vectors (see ``usable``) and rows without an id take no part. All rows are
     indexed; ``probed_share`` of the lists are searched. Of equal vectors only
     the ``k + 1`` smallest ids can be in any result, so no others are searched,
     and equal queries are searched once: a frequent vector costs no more than
@@ -97,7 +97,8 @@ def nearest(
     spark = vectors.sparkSession
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("vector"),
-        F.coalesce(queries, F.lit(False)).alias("asks")).where(usable(F.col("vector")))
+        F.coalesce(queries, F.lit(False)).alias("asks")).where(
+            usable(F.col("vector")) & F.col("vec_id").isNotNull())
     sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

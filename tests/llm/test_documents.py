@@ -228,6 +228,8 @@ def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 3.0)]
     assert neighbours.nearest(frame.where("vec_id < 0"), F.lit(True)).collect() == []
+    nameless = frame.unionByName(spark.createDataFrame([(None, [9.0, 9.0])], frame.schema))
+    assert {tuple(r) for r in neighbours.nearest(nameless, F.lit(True)).collect()} == {(0, 1, 1, 3.0), (1, 1, 0, 3.0)}
 
 
 def test_quality_on_held_out_labels(spark):
