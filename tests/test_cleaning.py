@@ -90,3 +90,22 @@ def test_category_spellings(spark, categories, expected):
 
     master = sku_frame(spark, [(f"S{i}", c, 2.0, 1.0) for i, c in enumerate(categories)])
     assert {r.check: r.skus for r in sku_master_quality(master).collect()}["category_not_canonical"] == expected
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_compared_only_after_they_are_dealt_out(spark):
+    raw = raw_frame(spark, [raw_line()])
+    for job in (*cleaning.split_sales_lines(raw), cleaning.ingest_summary(raw)):
+        plan = _plan(job)  # from the last step to the first
+        assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning")
+
+
+def test_clean_and_rejected_lines_together_are_the_distinct_lines(spark):
+    # Made-up lines: each twice, one of them with a bad total.
+    raw = raw_frame(spark, [raw_line(receipt_id=i, total_value=t) for i, t in ((1, "1"), (2, "x"), (3, None)) for _ in range(2)])
+    clean, rejected = cleaning.split_sales_lines(raw)
+    assert [r.receipt_id for r in clean.collect()] == [1]
+    assert sorted((r.receipt_id, r.reason) for r in rejected.collect()) == [(2, "bad_total"), (3, "bad_total")]

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast, model
+from shelfcast.plans.inputs import RetailInputs
 
 from tests.rows import sku_frame
 
@@ -106,3 +107,8 @@ def test_nightly_build_resumes_a_named_run(spark, tiny_dir, tmp_path):
         assert again == first
     finally:
         spark.conf.unset("spark.shelfcast.outputDir")
+
+
+def test_model_panel_is_computed_once(spark, tiny_dir):
+    panel = RetailInputs(spark, tiny_dir).model_panel
+    assert "Exchange" not in panel._jdf.queryExecution().executedPlan().toString()
