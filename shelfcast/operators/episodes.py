@@ -24,21 +24,30 @@ def daily_units(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("sku_id").isNotNull()).groupBy("sku_id", "date").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units"))
 
 
-def _calendar(snapshot_dates: DataFrame, daily: DataFrame) -> DataFrame:
+def snapshot_dates(stock: DataFrame) -> DataFrame:
+    """Each snapshot date once.
+
+    They are gathered into one array: below a plain ``distinct``, Spark would
+    compare every stock row, instead of every date, with the calendar of sales.
+    """
+    return stock.agg(F.collect_set("snapshot_date").alias("dates")).select(F.explode("dates").alias("snapshot_date"))
+
+
+def _calendar(dates: DataFrame, daily: DataFrame) -> DataFrame:
     """Each snapshot date with sales before it: its last sales week and how many recent weeks there are."""
     days = daily.agg(F.collect_set("date")).scalar()  # a calendar's worth
-    known = snapshot_dates.select("snapshot_date", days.alias("days")).withColumn("days", F.filter("days", lambda d: d <= F.col("snapshot_date")))
+    known = dates.select("snapshot_date", days.alias("days")).withColumn("days", F.filter("days", lambda d: d <= F.col("snapshot_date")))
     weeks = known.where(F.size("days") > 0).select(
         "snapshot_date", week_ending(F.array_min("days")).alias("first_week"), week_ending(F.array_max("days")).alias("last_week"))
     return weeks.select("snapshot_date", "last_week", F.least(F.datediff("last_week", "first_week") / 7 + 1, F.lit(RECENT_WEEKS)).cast("int").alias("weeks"))
 
 
-def outlook_at_snapshots(snapshot_dates: DataFrame, daily: DataFrame, skus: DataFrame) -> DataFrame:
+def outlook_at_snapshots(dates: DataFrame, daily: DataFrame, skus: DataFrame) -> DataFrame:
     """Recent weekly demand and six-week forecast per SKU and snapshot date, from sales up to that date.
 
     SKUs without recent sales have no row; both figures are 0 for them.
     """
-    calendar = _calendar(snapshot_dates, daily)
+    calendar = _calendar(dates, daily)
     covered = calendar.select(
         "*", F.explode(F.sequence(F.date_sub("last_week", 7 * F.col("weeks") - 1), F.least("last_week", "snapshot_date"))).alias("date"))
     dealt = daily.join(skus, "sku_id", "left_semi").join(broadcast_if_small(covered), "date")
@@ -58,7 +67,7 @@ def action_episodes(stock: DataFrame, daily: DataFrame, skus: DataFrame, sku_mas
     a row of the SKU don't end its run. ``is_current`` tells runs that reach the latest snapshot.
     """
     dated = stock.where(F.col("snapshot_date").isNotNull())
-    dates = dated.select("snapshot_date").distinct()
+    dates = snapshot_dates(dated)
     position = dated.groupBy(*KEYS).agg(F.coalesce(F.sum("stock_on_hand"), F.lit(0)).cast("bigint").alias("stock_on_hand")).withColumns(
         {"reorder_point": F.lit(None).cast("bigint"), "safety_stock": F.lit(None).cast("bigint")})
     scored = score_risk(position, outlook_at_snapshots(dates, daily, skus), sku_master, KEYS)

@@ -99,3 +99,12 @@ def test_past_actions_equal_scores_made_on_the_day(spark):
         (s, *run[:4], run[1] == latest) for s in sorted(expected) for run in expected[s]]
     assert [x for r in found for x in (r.max_sales_at_risk, r.max_capital_locked)] == pytest.approx([x for s in sorted(expected) for run in expected[s] for x in run[4:]])
     assert len(found) > len(expected)
+
+
+def test_calendar_is_compared_with_snapshot_dates_not_stock_rows(spark):
+    stock = spark.createDataFrame([("A", DAY, 1)], "sku_id string, snapshot_date date, stock_on_hand bigint")
+    daily = spark.createDataFrame([("A", DAY, 1.0)], "sku_id string, date date, units double")
+    plan = episodes._calendar(episodes.snapshot_dates(stock), daily)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line.strip(" +-") for line in plan.split("\n") if ":" not in line.split("-")[0]]  # without subqueries
+    compared = max(n for n, step in enumerate(steps) if "lambda" in step)
+    assert any(step.startswith("Aggregate") for step in steps[compared + 1:])
