@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.operators import cleaning
+from shelfcast.operators import cleaning, sales
+from shelfcast.plans.inputs import RetailInputs
 
 from tests.rows import raw_frame, raw_line, sku_frame
 
@@ -109,3 +110,14 @@ def test_clean_and_rejected_lines_together_are_the_distinct_lines(spark):
     clean, rejected = cleaning.split_sales_lines(raw)
     assert [r.receipt_id for r in clean.collect()] == [1]
     assert sorted((r.receipt_id, r.reason) for r in rejected.collect()) == [(2, "bad_total"), (3, "bad_total")]
+
+
+def test_merged_lines_are_not_shuffled_with_their_store_attributes(spark, tiny_dir):
+    i = RetailInputs(spark, tiny_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [line for line in _plan(sales.enrich_sales_lines(i.clean, i.sku_master, i.store_master, i.customer_master)).split("\n") if "Join" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ["store_id" in j for j in joins] == [True, False, False]  # from the last to the first
