@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import risk
 from shelfcast.sources import load_csv_extracts, read_csv_extract, read_record, read_result, read_table, write_record, write_table
+from shelfcast.sources import outputs
 from shelfcast.sources.csv_extracts import MissingColumnsError
 from shelfcast.sources.outputs import output_exists
 
@@ -97,3 +98,12 @@ def test_extract_version_follows_the_files(spark, tmp_path):
     assert extract_version(spark, str(tmp_path)) == before
     spark.createDataFrame([], SCHEMAS["promotions"]).write.mode("append").parquet(str(tmp_path / "promotions.parquet"))
     assert extract_version(spark, str(tmp_path)) != before
+
+
+def test_long_csv_tables_get_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "CSV_FILE_RECORDS", 2)
+    raw = raw_frame(spark, [raw_line(receipt_id=n, sku_id="two\nlines") for n in range(5)]).coalesce(1)
+    path = os.path.join(str(tmp_path), "receipt_lines.csv")
+    write_table(raw, path, fmt="csv")
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(r.receipt_id for r in read_csv_extract(spark, path, "receipt_lines").collect()) == [0, 1, 2, 3, 4]
