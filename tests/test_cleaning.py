@@ -99,7 +99,7 @@ def _plan(df) -> str:
 
 def test_lines_are_compared_only_after_they_are_dealt_out(spark):
     raw = raw_frame(spark, [raw_line()])
-    for job in (*cleaning.split_sales_lines(raw), cleaning.ingest_summary(raw)):
+    for job in (cleaning.clean_sales_lines(raw), cleaning.rejected_sales_lines(raw), cleaning.ingest_summary(raw)):
         plan = _plan(job)  # from the last step to the first
         assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning")
 
