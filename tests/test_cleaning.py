@@ -121,3 +121,29 @@ def test_merged_lines_are_not_shuffled_with_their_store_attributes(spark, tiny_d
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert ["store_id" in j for j in joins] == [True, False, False]  # from the last to the first
+
+
+def test_lines_without_repeats_stay_where_they_are_read(spark):
+    # Made-up lines in four files; receipt 5 is there twice.
+    from pyspark.sql import functions as F
+
+    raw = raw_frame(spark, [raw_line(receipt_id=n) for n in [*range(40), 5]]).repartitionByRange(4, "receipt_id")
+    raw = cleaning.materialize(raw, "made-up-lines")
+    place = F.spark_partition_id().alias("place")
+    read = dict(map(tuple, raw.select("receipt_id", place).collect()))
+    found = cleaning.distinct_lines(raw).select("receipt_id", place).collect()
+    assert sorted(r.receipt_id for r in found) == list(range(40))
+    assert all(r.place == read[r.receipt_id] for r in found if r.receipt_id != 5)
+
+
+@pytest.mark.parametrize("shipped", [0, 100])
+def test_equal_lines_count_once_with_nulls_and_zeros(spark, monkeypatch, shipped):
+    # Made-up lines: nulls in neighbouring columns, and a negative zero.
+    monkeypatch.setattr(cleaning, "SHIPPED_HASHES", shipped)
+    rows = [
+        raw_line(store_id=None, sku_id="A"), raw_line(store_id="A", sku_id=None), raw_line(store_id="A", sku_id=None),
+        raw_line(discount_pct=0.0), raw_line(discount_pct=-0.0), raw_line(discount_pct=None), raw_line(discount_pct=None),
+    ]
+    found = cleaning.distinct_lines(raw_frame(spark, rows)).select("store_id", "sku_id", "discount_pct").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [
+        (None, "A", 0.0), ("A", None, 0.0), ("ST01", "SKU1", 0.0), ("ST01", "SKU1", None)]))
