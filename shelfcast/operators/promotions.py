@@ -29,6 +29,7 @@ from shelfcast.functions import week_ending
 from shelfcast.operators.demand import bound_columns, seven_days, units_by_week
 
 COMPARISON_WEEKS = 4
+PANEL_SKUS = 2_000  # SKUs whose weeks one task holds
 TARGET_ALL, TARGET_SKU, TARGET_CATEGORY, TARGET_BRAND = "All", "SKU", "Category", "Brand"
 
 
@@ -59,15 +60,21 @@ def _exposure(weeks: DataFrame, target_type: str, key: str) -> DataFrame:
     )
 
 
+def panel_tasks(sku_master: DataFrame) -> int:
+    """Tasks for a panel of SKUs and weeks: the list of SKUs alone looks too small to be shared out."""
+    return sku_master.count() // PANEL_SKUS + 1
+
+
 def promotion_exposure(sku_master: DataFrame, promotions: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Promotion exposure per master SKU and panel week.
+    """Promotion exposure per master SKU and panel week, dealt out by SKU to ``panel_tasks``.
 
     active_promos = applying promotions active in the week, max_discount_pct
     their largest discount (0 when none), promo_days = days of the week covered
     by at least one of them, promo_ids = the promotions themselves.
     """
     first_week, last_week = bound_columns(bounds)
-    skus = sku_master.where(F.col("sku_id").isNotNull()).select("sku_id", "category", "brand").dropDuplicates(["sku_id"])
+    skus = sku_master.where(F.col("sku_id").isNotNull()).select("sku_id", "category", "brand")
+    skus = skus.repartition(panel_tasks(sku_master), "sku_id").dropDuplicates(["sku_id"])
     panel = skus.select(
         "sku_id", "category", "brand",
         F.explode(F.sequence(first_week, last_week, seven_days())).alias("date"),
@@ -108,7 +115,8 @@ def promotion_lift(weekly: DataFrame, sku_master: DataFrame, promotions: DataFra
     without any is only counted in ``skipped_skus``. Those eight weeks are summed
     beside every panel week, so no promotion is joined with its comparison weeks.
     """
-    panel = promotion_exposure(sku_master, promotions, bounds).join(units_by_week(weekly), "sku_id", "left").select(
+    sold = units_by_week(weekly.repartition(panel_tasks(sku_master), "sku_id"))  # where the SKU's panel weeks are
+    panel = promotion_exposure(sku_master, promotions, bounds).join(sold, "sku_id", "left").select(
         "sku_id", "date", "active_promos", "promo_ids", F.coalesce(F.try_element_at("sold", "date"), F.lit(0.0)).alias("units"))
     by_week = Window.partitionBy("sku_id").orderBy("date")
     free = F.when(F.col("active_promos") == 0, F.col("units"))
