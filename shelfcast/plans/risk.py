@@ -29,25 +29,32 @@ def inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_risk_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, action and money at stake per stocked SKU on the moving-average forecast, written."""
-    i = RetailInputs(spark, data_dir)
+    return publish_baseline(RetailInputs(spark, data_dir))
+
+
+def publish_baseline(i: RetailInputs) -> DataFrame:
+    """Store the baseline risk table in action order."""
     return publish_table(
-        spark, data_dir, BASELINE, i.risk_baseline,
+        i.spark, i.data_dir, BASELINE, i.risk_baseline,
         sort=[F.desc("stockout_risk"), F.desc("overstock_risk"), F.asc("sku_id")],
     )
 
 
-def stored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored baseline risk table, rebuilt first when there is none or the extracts have changed since."""
+def stored_risk(spark: SparkSession, data_dir: str, inputs: RetailInputs | None = None) -> DataFrame:
+    """The stored baseline risk table, rebuilt first when there is none or the extracts have changed since.
+
+    A job that has derived ``inputs`` already hands them on, so that the extract is cleaned once.
+    """
     if is_current(spark, data_dir, BASELINE):
         return read_result(spark, output_path(spark, data_dir, BASELINE))
-    return inventory_risk_baseline(spark, data_dir)
+    return publish_baseline(inputs or RetailInputs(spark, data_dir))
 
 
 def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each price cut would sell, earn and leave over for every SKU marked for clearance, written."""
     i = RetailInputs(spark, data_dir)
     lift = promotions.promotion_lift(i.weekly, i.sku_master, i.promotions, i.bounds)
-    plan = markdown.markdown_plan(stored_risk(spark, data_dir), markdown.cut_lifts(lift, i.promotions))
+    plan = markdown.markdown_plan(stored_risk(spark, data_dir, i), markdown.cut_lifts(lift, i.promotions))
     return publish_table(spark, data_dir, "markdown_plan", plan)
 
 
