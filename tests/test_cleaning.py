@@ -123,12 +123,13 @@ def test_merged_lines_are_not_shuffled_with_their_store_attributes(spark, tiny_d
     assert ["store_id" in j for j in joins] == [True, False, False]  # from the last to the first
 
 
-def test_lines_without_repeats_stay_where_they_are_read(spark):
+def test_lines_without_repeats_stay_where_they_are_read(spark, monkeypatch):
     # Made-up lines in four files; receipt 5 is there twice.
     from pyspark.sql import functions as F
 
     raw = raw_frame(spark, [raw_line(receipt_id=n) for n in [*range(40), 5]]).repartitionByRange(4, "receipt_id")
     raw = cleaning.materialize(raw, "made-up-lines")
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
     place = F.spark_partition_id().alias("place")
     read = dict(map(tuple, raw.select("receipt_id", place).collect()))
     found = cleaning.distinct_lines(raw).select("receipt_id", place).collect()
@@ -140,6 +141,7 @@ def test_lines_without_repeats_stay_where_they_are_read(spark):
 def test_equal_lines_count_once_with_nulls_and_zeros(spark, monkeypatch, shipped):
     # Made-up lines: nulls in neighbouring columns, and a negative zero.
     monkeypatch.setattr(cleaning, "SHIPPED_HASHES", shipped)
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 2)
     rows = [
         raw_line(store_id=None, sku_id="A"), raw_line(store_id="A", sku_id=None), raw_line(store_id="A", sku_id=None),
         raw_line(discount_pct=0.0), raw_line(discount_pct=-0.0), raw_line(discount_pct=None), raw_line(discount_pct=None),
