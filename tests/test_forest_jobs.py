@@ -165,7 +165,7 @@ def test_views_of_changed_extracts_are_rebuilt(spark, odd_dir, tiny_dir, tmp_pat
     import shutil
 
     data_dir = str(tmp_path / "extracts")
-    shutil.copytree(tiny_dir, data_dir)
+    shutil.copytree(tiny_dir, data_dir, copy_function=shutil.copyfile)  # the originals may be read-only
     assert dashboard.results_readback(spark, data_dir).first().risk_rows == risk.inventory_position(spark, tiny_dir).count()
     shutil.copy(os.path.join(odd_dir, "inventory_snapshot.parquet"), data_dir)
     spark.catalog.refreshByPath(data_dir)

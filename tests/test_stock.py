@@ -148,7 +148,7 @@ def test_category_errors_cancel_in_the_category_total(spark):
 
 def test_planner_chart_reads_the_stored_table_until_the_extracts_change(spark, tiny_dir, tmp_path):
     data_dir = str(tmp_path / "extracts")
-    shutil.copytree(tiny_dir, data_dir)
+    shutil.copytree(tiny_dir, data_dir, copy_function=shutil.copyfile)  # the originals may be read-only
     chart = risk.planner_category_actions(spark, data_dir)
     whole = {r.action: r.skus for r in chart.where("category = 'All'").collect()}
     assert whole == {r.action: r.skus for r in risk.action_counts(spark, data_dir).collect()}
