@@ -35,6 +35,16 @@ def test_sku_filter_reaches_the_scan(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(sku_id), EqualTo(sku_id,SKU000000001)]" in text
 
 
+def test_panel_rows_are_spread_before_they_are_made(spark, tiny_dir, monkeypatch):
+    from shelfcast.operators import demand as operators
+
+    monkeypatch.setattr(operators, "PANEL_ROWS_PER_TASK", 1000, raising=False)
+    panel = RetailInputs(spark, tiny_dir).panel()
+    above_weeks, found, _ = plan_text(panel).partition("Generate explode")
+    assert found and "Window" in above_weeks and "Exchange" not in above_weeks
+    assert panel.rdd.getNumPartitions() == panel.count() // 1000 + 1
+
+
 def test_broadcast_only_below_the_size_limit(spark):
     from shelfcast.operators.joins import broadcast_if_small
 
