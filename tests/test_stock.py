@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import cleaning, forecast, promotions, replenishment, returns, stock
 from shelfcast.operators.demand import sku_volume, week_bounds
 from shelfcast.plans import risk
+from shelfcast.plans.inputs import RetailInputs
 from shelfcast.plans.publish import output_path
 
 from tests.rows import raw_frame, raw_line, sku_frame
@@ -161,3 +162,11 @@ def test_planner_chart_reads_the_stored_table_until_the_extracts_change(spark, t
     fewer.to_parquet(stock_file)
     spark.catalog.refreshByPath(data_dir)
     assert sum(r.skus for r in risk.planner_category_actions(spark, data_dir).where("category = 'All'").collect()) == fewer["sku_id"].nunique() < sum(whole.values())
+
+
+def test_ledger_gets_more_tasks_for_more_rows(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 500, raising=False)
+    i = RetailInputs(spark, tiny_dir)
+    rows = i.snapshots.count() + i.clean.where("store_id is not null and sku_id is not null").select("store_id", "sku_id", "date").distinct().count()
+    assert i.snapshots.rdd.getNumPartitions() >= i.snapshots.count() // 500 + 1
+    assert stock.stock_ledger(i.snapshots, i.clean).rdd.getNumPartitions() == rows // 500 + 1
